@@ -67,6 +67,20 @@ def _broadcast_limit(df: DataFrame, policy: JoinPolicy) -> int:
     return int(raw)
 
 
+_MEASURED: dict[tuple, int] = {}
+
+
+def measured_rows(df: DataFrame) -> int:
+    """Row count of a DataFrame, remembered per analysed plan within this Spark application.
+
+    Lookup tables are stored tables, so the same plan always names the same files.
+    """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    if key not in _MEASURED:
+        _MEASURED[key] = df.count()
+    return _MEASURED[key]
+
+
 def fits_broadcast(small: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> bool:
     """Measure the lookup side and say whether it may be broadcast.
 
@@ -76,7 +90,7 @@ def fits_broadcast(small: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> boo
     limit = _broadcast_limit(small, policy)
     if limit <= 0:
         return False
-    rows = small.count()
+    rows = measured_rows(small)
     return rows <= policy.broadcast_rows and rows * estimated_row_bytes(small.schema) <= limit
 
 

@@ -200,14 +200,18 @@ def build_dimension(
     spec: DimensionSpec,
     parent: DataFrame | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Build one keyed dimension from conformed sale rows."""
+    """Build one keyed dimension from conformed sale rows.
+
+    ``max_rows`` is a proven bound on the members (the conformed row count bounds them all).
+    """
     rows = members(conformed, spec)
     if spec.parent is not None:
         if parent is None:
             raise ValueError(f"{spec.name} needs its parent {spec.parent.table}")
         rows = attach_parent(rows, spec, parent, policy)
-    numbered = dense_number(rows, [asc(c) for c in spec.order], spec.key)
+    numbered = dense_number(rows, [asc(c) for c in spec.order], spec.key, max_rows=max_rows)
     return numbered.select(spec.key, *spec.output)
 
 

@@ -96,11 +96,17 @@ def unnumbered_fact(
 
 
 def build_fact_sales(
-    conformed: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY
+    conformed: DataFrame,
+    dims: Mapping[str, DataFrame],
+    policy: JoinPolicy = DEFAULT_POLICY,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """The sales fact with a dense sale_key 1..N in an open order."""
+    """The sales fact with a dense sale_key 1..N in an open order.
+
+    ``max_rows`` is a proven bound on the fact's rows (the conformed row count).
+    """
     fact = unnumbered_fact(conformed, dims, policy)
-    return row_ids(fact, "sale_key", "int").select(*FACT_COLUMNS)
+    return row_ids(fact, "sale_key", "int", max_rows=max_rows).select(*FACT_COLUMNS)
 
 
 def fact_row_losses(

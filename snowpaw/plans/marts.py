@@ -27,6 +27,16 @@ MART_NAMES = (
     "report_sales_by_time",
 )
 
+# The dimension whose row count bounds each mart's rows (every mart row also needs a fact row).
+MART_BOUND = {
+    "report_product_quality": "dim_product",
+    "report_sales_by_customer": "dim_customer",
+    "report_sales_by_product": "dim_product",
+    "report_sales_by_store": "dim_store",
+    "report_sales_by_supplier": "fact_sales",
+    "report_sales_by_time": "dim_date",
+}
+
 # The revenue column of each mart, used to reconcile marts with the fact.
 MART_REVENUE = {
     "report_product_quality": "total_revenue",
@@ -68,7 +78,10 @@ def _products(
 
 
 def report_sales_by_product(
-    fact: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY
+    fact: DataFrame,
+    dims: Mapping[str, DataFrame],
+    policy: JoinPolicy = DEFAULT_POLICY,
+    max_rows: int | None = None,
 ) -> DataFrame:
     groups = ["name", "category_name", "pet_category", "brand", "rating", "reviews"]
     agg = _regroup(_products(fact, dims, policy), groups)
@@ -77,6 +90,7 @@ def report_sales_by_product(
         [desc("revenue"), asc("name"), asc("category_name"), asc("pet_category"), asc("brand"),
          asc("rating"), asc("reviews")],
         "revenue_rank",
+        max_rows=max_rows,
     )
     return ranked.select(
         F.col("name").alias("product_name"),
@@ -92,7 +106,10 @@ def report_sales_by_product(
 
 
 def report_product_quality(
-    fact: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY
+    fact: DataFrame,
+    dims: Mapping[str, DataFrame],
+    policy: JoinPolicy = DEFAULT_POLICY,
+    max_rows: int | None = None,
 ) -> DataFrame:
     groups = ["name", "category_name", "brand", "rating", "reviews"]
     agg = _regroup(_products(fact, dims, policy), groups)
@@ -101,6 +118,7 @@ def report_product_quality(
         [desc("rating"), desc("revenue"), asc("name"), asc("category_name"), asc("brand"),
          asc("reviews")],
         "quality_rank",
+        max_rows=max_rows,
     )
     return ranked.select(
         F.col("name").alias("product_name"),
@@ -115,7 +133,10 @@ def report_product_quality(
 
 
 def report_sales_by_customer(
-    fact: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY
+    fact: DataFrame,
+    dims: Mapping[str, DataFrame],
+    policy: JoinPolicy = DEFAULT_POLICY,
+    max_rows: int | None = None,
 ) -> DataFrame:
     per_customer = _by_key(fact, "customer_key")
     customer = dims["dim_customer"].select(
@@ -126,7 +147,9 @@ def report_sales_by_customer(
                          ["pet_key"], policy)
     groups = ["first_name", "last_name", "email", "country", "pet_type"]
     agg = _regroup(joined, groups)
-    ranked = dense_number(agg, [desc("revenue")] + [asc(c) for c in groups], "purchase_rank")
+    ranked = dense_number(
+        agg, [desc("revenue")] + [asc(c) for c in groups], "purchase_rank", max_rows=max_rows
+    )
     return ranked.select(
         full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
         F.col("email").alias("customer_email"),
@@ -140,7 +163,10 @@ def report_sales_by_customer(
 
 
 def report_sales_by_time(
-    fact: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY
+    fact: DataFrame,
+    dims: Mapping[str, DataFrame],
+    policy: JoinPolicy = DEFAULT_POLICY,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Monthly revenue with a year-to-date running total.
 
@@ -166,13 +192,18 @@ def report_sales_by_time(
 
 
 def report_sales_by_store(
-    fact: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY
+    fact: DataFrame,
+    dims: Mapping[str, DataFrame],
+    policy: JoinPolicy = DEFAULT_POLICY,
+    max_rows: int | None = None,
 ) -> DataFrame:
     per_store = _by_key(fact, "store_key")
     store = dims["dim_store"].select("store_key", "name", "city", "state", "country")
     groups = ["name", "city", "state", "country"]
     agg = _regroup(lookup_join(per_store, store, ["store_key"], policy), groups)
-    ranked = dense_number(agg, [desc("revenue")] + [asc(c) for c in groups], "revenue_rank")
+    ranked = dense_number(
+        agg, [desc("revenue")] + [asc(c) for c in groups], "revenue_rank", max_rows=max_rows
+    )
     return ranked.select(
         F.col("name").alias("store_name"),
         F.col("city").alias("store_city"),
@@ -186,7 +217,10 @@ def report_sales_by_store(
 
 
 def report_sales_by_supplier(
-    fact: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY
+    fact: DataFrame,
+    dims: Mapping[str, DataFrame],
+    policy: JoinPolicy = DEFAULT_POLICY,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Revenue, row-weighted mean product price and distinct products per supplier name,
     supplier country and category sold."""
@@ -205,7 +239,10 @@ def report_sales_by_supplier(
         F.count_distinct("product_key").alias("product_count"),
     )
     ranked = dense_number(
-        agg, [desc("revenue"), asc("name"), asc("country"), asc("category_name")], "revenue_rank"
+        agg,
+        [desc("revenue"), asc("name"), asc("country"), asc("category_name")],
+        "revenue_rank",
+        max_rows=max_rows,
     )
     return ranked.select(
         F.col("name").alias("supplier_name"),

@@ -14,6 +14,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from snowpaw.operators import conform
+from snowpaw.operators.joins import measured_rows
 from snowpaw.operators.numbering import row_ids as number_rows
 from snowpaw.plans import analysis, facts, sales_rows
 from snowpaw.plans import warehouse as W
@@ -57,6 +58,12 @@ def conformed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform.union_sources(feed_a, feed_b)
 
 
+def raw_row_count(spark: SparkSession, source_dir: str) -> int:
+    """Rows of both feeds together: a proven bound on any grouping of the conformed rows."""
+    feed_a, feed_b = read_feeds(spark, source_dir)
+    return measured_rows(feed_a) + measured_rows(feed_b)
+
+
 def _table(name: str):
     def query(spark: SparkSession, source_dir: str) -> DataFrame:
         return warehouse(spark, source_dir).read(name)
@@ -265,11 +272,16 @@ def merge_by_max(spark, source_dir):
 
 
 def surrogate_keys(spark, source_dir):
-    return sales_rows.surrogate_keys(conformed_rows(spark, source_dir))
+    return sales_rows.surrogate_keys(
+        conformed_rows(spark, source_dir), max_rows=raw_row_count(spark, source_dir)
+    )
 
 
 def row_ids(spark, source_dir):
-    return number_rows(conformed_rows(spark, source_dir), "row_id", "bigint")
+    return number_rows(
+        conformed_rows(spark, source_dir), "row_id", "bigint",
+        max_rows=raw_row_count(spark, source_dir),
+    )
 
 
 def group_sum_count(spark, source_dir):
@@ -289,11 +301,15 @@ def group_count_distinct(spark, source_dir):
 
 
 def rank_by_measure(spark, source_dir):
-    return sales_rows.rank_by_measure(conformed_rows(spark, source_dir))
+    return sales_rows.rank_by_measure(
+        conformed_rows(spark, source_dir), max_rows=raw_row_count(spark, source_dir)
+    )
 
 
 def rank_by_two_measures(spark, source_dir):
-    return sales_rows.rank_by_two_measures(conformed_rows(spark, source_dir))
+    return sales_rows.rank_by_two_measures(
+        conformed_rows(spark, source_dir), max_rows=raw_row_count(spark, source_dir)
+    )
 
 
 def running_total(spark, source_dir):

@@ -7,13 +7,16 @@ Numbering and joins inside each builder are distributed; see :mod:`snowpaw.opera
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from snowpaw.operators.conform import union_sources
-from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy
+from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, measured_rows
 from snowpaw.plans import dimensions as D
 from snowpaw.plans.facts import build_fact_sales
-from snowpaw.plans.marts import BUILDERS, MART_NAMES
+from snowpaw.plans.marts import BUILDERS, MART_BOUND, MART_NAMES
 from snowpaw.sources.tables import TableStore
 
 SNOWFLAKE_NAMES = (
@@ -30,6 +33,19 @@ SNOWFLAKE_NAMES = (
 WAREHOUSE_NAMES = tuple(sorted(SNOWFLAKE_NAMES + MART_NAMES))
 
 
+# Tables built at the same time; each is its own Spark job chain on the shared cluster.
+PARALLEL_BUILDS = 6
+
+
+def build_together(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent table builds concurrently; the first failure is raised."""
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_BUILDS, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: fut.result() for name, fut in futures.items()}
+
+
 def snowflake_tables(store: TableStore) -> dict[str, DataFrame]:
     return {name: store.read(name) for name in SNOWFLAKE_NAMES}
 
@@ -45,14 +61,25 @@ def build_snowflake(
     An unparseable sale_date fails ``dim_date``, the first table written.
     """
     conformed = union_sources(feed_a, feed_b)
-    dims: dict[str, DataFrame] = {}
-    dims["dim_date"] = store.replace("dim_date", D.build_dim_date(conformed))
-    for spec in D.KEYED_DIMENSIONS:
-        parent = dims[spec.parent.table] if spec.parent else None
-        dims[spec.name] = store.replace(
-            spec.name, D.build_dimension(conformed, spec, parent, policy)
+    # Every dimension and the fact have at most as many rows as the raw feeds together.
+    raw_rows = measured_rows(feed_a) + measured_rows(feed_b)
+
+    def keyed(spec: D.DimensionSpec, parent: DataFrame | None) -> Callable[[], DataFrame]:
+        return lambda: store.replace(
+            spec.name, D.build_dimension(conformed, spec, parent, policy, max_rows=raw_rows)
+        )
+
+    # First the calendar and every dimension without a parent, side by side; then the two
+    # that look up a second-level key; then the fact.
+    first = {"dim_date": lambda: store.replace("dim_date", D.build_dim_date(conformed))}
+    first.update({s.name: keyed(s, None) for s in D.KEYED_DIMENSIONS if s.parent is None})
+    dims = build_together(first)
+    dims.update(
+        build_together(
+            {s.name: keyed(s, dims[s.parent.table]) for s in D.KEYED_DIMENSIONS if s.parent}
         )
-    store.replace("fact_sales", build_fact_sales(conformed, dims, policy))
+    )
+    store.replace("fact_sales", build_fact_sales(conformed, dims, policy, max_rows=raw_rows))
     return store.sizes(SNOWFLAKE_NAMES)
 
 
@@ -60,8 +87,13 @@ def build_report_marts(store: TableStore, policy: JoinPolicy = DEFAULT_POLICY) -
     """Build and store the six marts from the stored snowflake; return their sizes."""
     tables = snowflake_tables(store)
     fact = tables["fact_sales"]
-    for name in MART_NAMES:
-        store.replace(name, BUILDERS[name](fact, tables, policy))
+
+    def mart(name: str) -> Callable[[], DataFrame]:
+        # A mart row needs a fact row and a row of its bounding table.
+        bound = min(measured_rows(fact), measured_rows(tables[MART_BOUND[name]]))
+        return lambda: store.replace(name, BUILDERS[name](fact, tables, policy, max_rows=bound))
+
+    build_together({name: mart(name) for name in MART_NAMES})
     return store.sizes(MART_NAMES)
 
 
