@@ -98,13 +98,21 @@ def hot_keys(large: DataFrame, keys: Sequence[str], policy: JoinPolicy) -> DataF
     """Keys of ``large`` holding more rows than a fair share of one shuffle partition.
 
     Counting uses map-side partial aggregation, so even a key holding a third of all rows adds
-    one row per map task.  At most ``partitions / hot_share`` keys can pass the bar.
+    one row per map task.  At most ``partitions / hot_share`` keys can pass the bar, so the
+    list is small by construction; it is fetched and turned into a literal table, which also
+    keeps the large side's plan from being repeated inside the join that uses the list.
     """
-    partitions = int(large.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spark = large.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     counts = large.where(_all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     total = counts.agg(F.sum("__n")).first()[0] or 0
     bar = total * policy.hot_share / max(partitions, 1)
-    return counts.where(F.col("__n") > F.lit(bar)).select(*keys)
+    hot = counts.where(F.col("__n") > F.lit(bar)).select(*keys)
+    limit = int(max(partitions, 1) / policy.hot_share) + 1
+    found = hot.limit(limit + 1).collect()
+    if len(found) > limit:
+        raise RuntimeError(f"more than {limit} hot keys; the bar is inconsistent")
+    return spark.createDataFrame(found, hot.schema)
 
 
 def _all_not_null(keys: Sequence[str]):

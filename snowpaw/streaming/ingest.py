@@ -35,8 +35,14 @@ RAW_A = "raw_sales_a"
 RAW_B = "raw_sales_b"
 LEDGER = "ingest_ledger"
 
-_SOURCE = F.regexp_extract(F.col(FILE), r"/source=([ab])/", 1)
-_FILE_ID = F.regexp_extract(F.col(FILE), r"/file_id=([0-9]+)/", 1).cast("bigint")
+
+
+def _source():
+    return F.regexp_extract(F.col(FILE), r"/source=([ab])/", 1)
+
+
+def _file_id():
+    return F.regexp_extract(F.col(FILE), r"/file_id=([0-9]+)/", 1).cast("bigint")
 
 
 class IngestTarget:
@@ -58,11 +64,11 @@ class IngestTarget:
 
 def _write_batch(target: IngestTarget, policy: JoinPolicy):
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = with_positions(batch).withColumn("__source", _SOURCE)
+        records = with_positions(batch).withColumn("__source", _source())
         rows_a = bind_nullable(records.where(F.col("__source") == "a").drop("__source"), policy)
         rows_b = bind_defaulted(records.where(F.col("__source") == "b").drop("__source"), policy)
         ledger = records_per_file(records).select(
-            _FILE_ID.alias("file_id"), _SOURCE.alias("source"), "row_count"
+            _file_id().alias("file_id"), _source().alias("source"), "row_count"
         )
         # Overwriting the batch's own folders makes a replayed batch idempotent.
         rows_a.drop(FILE).write.mode("overwrite").parquet(target.batch_path(RAW_A, batch_id))

@@ -8,6 +8,7 @@ from snowpaw.plans import queries as Q
 from snowpaw.plans.duckdb_sql import statements
 
 from .compare import assert_same, duckdb_rows
+from .conftest import data_dir
 
 # Queries whose row order is part of the result.
 ORDERED = {
@@ -19,8 +20,10 @@ ORDERED = {
 NAMES = sorted(n for n in statements() if hasattr(Q, n))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_duckdb(spark, sf001, name):
-    cols, rows = duckdb_rows(sf001, statements()[name])
-    got = getattr(Q, name)(spark, sf001)
+def test_query_matches_duckdb(spark, folder, name):
+    source = data_dir(folder)
+    cols, rows = duckdb_rows(source, statements()[name])
+    got = getattr(Q, name)(spark, source)
     assert_same(got, cols, rows, ordered=name in ORDERED)
