@@ -20,12 +20,26 @@ def merge_by_max(
 
     ``keys`` and ``attributes`` map output names to source columns.  NULL key parts group
     together like a value.  Numbers ignore NULL; strings compare by code point (binary
-    collation), so a merged row may match no input row.  Aggregation is partial on the map
-    side, so a key repeated in a third of all rows still reaches its reducer as one row per
-    map task.
+    collation), so a merged row may match no input row.
+
+    ``max`` over strings plans as a sort-based aggregate, which would sort every sale row on
+    the map side.  Sales repeat the same entity record many times, so the distinct records are
+    taken first with a hash aggregate (map-side combined, so a key repeated in a third of all
+    rows reaches its reducer as a few rows per task); only those few rows are then sorted and
+    merged.  The hash partitioning on the key between the two steps is the distribution the
+    merge needs anyway, and it keeps the optimizer from folding the distinct away (``max``
+    ignores duplicates, so it would otherwise drop the distinct as redundant).
     """
-    return rows.groupBy(*[F.col(src).alias(dst) for dst, src in keys.items()]).agg(
-        *[F.max(F.col(src)).alias(dst) for dst, src in attributes.items()]
+    records = (
+        rows.select(
+            *[F.col(src).alias(dst) for dst, src in keys.items()],
+            *[F.col(src).alias(f"__{dst}") for dst, src in attributes.items()],
+        )
+        .distinct()
+        .repartition(*keys)
+    )
+    return records.groupBy(*keys).agg(
+        *[F.max(F.col(f"__{dst}")).alias(dst) for dst in attributes]
     )
 
 

@@ -2,7 +2,7 @@
 
 Each constant is a complete DuckDB query over views named after the source tables
 (``sales_feed_a``, ``sales_feed_b``).  They restate the rules directly in SQL (window
-``row_number`` on one node, ``strptime`` for dates, double sums) so that tests can compare the
+``row_number`` on one node, ``strptime`` for dates, exact decimal sums) so that tests can compare the
 distributed Spark plans with a plain single-node formulation.  Queries whose result is open by
 design (``fact_sales``' sale_key, ``row_ids``, previews) have no statement here.
 """
@@ -145,10 +145,10 @@ JOIN dim_date dd ON {_PARSE.replace('sale_date', 'r.sale_date')} = dd.full_date
 
 REPORT_SALES_BY_PRODUCT = """
 SELECT p.name AS product_name, c.category_name AS product_category, c.pet_category,
-       p.brand AS product_brand, sum(f.total_price) AS total_revenue,
+       p.brand AS product_brand, sum(CAST(f.total_price AS DECIMAL(38,6))) AS total_revenue,
        CAST(sum(f.quantity) AS BIGINT) AS total_quantity_sold, p.rating AS avg_rating,
        CAST(p.reviews AS INTEGER) AS total_reviews,
-       CAST(row_number() OVER (ORDER BY sum(f.total_price) DESC NULLS LAST, p.name, c.category_name,
+       CAST(row_number() OVER (ORDER BY sum(CAST(f.total_price AS DECIMAL(38,6))) DESC NULLS LAST, p.name, c.category_name,
             c.pet_category, p.brand, p.rating NULLS LAST, p.reviews NULLS LAST) AS INTEGER) AS revenue_rank
 FROM fact_rows f JOIN dim_product p ON f.product_key = p.product_key
 JOIN dim_category c ON p.category_key = c.category_key
@@ -157,9 +157,9 @@ GROUP BY p.name, c.category_name, c.pet_category, p.brand, p.rating, p.reviews
 
 REPORT_SALES_BY_CUSTOMER = """
 SELECT cu.first_name || ' ' || cu.last_name AS customer_name, cu.email AS customer_email,
-       cu.country AS customer_country, p.pet_type, sum(f.total_price) AS total_purchases,
-       CAST(count(*) AS BIGINT) AS order_count, sum(f.total_price) / count(*) AS avg_check,
-       CAST(row_number() OVER (ORDER BY sum(f.total_price) DESC NULLS LAST,
+       cu.country AS customer_country, p.pet_type, sum(CAST(f.total_price AS DECIMAL(38,6))) AS total_purchases,
+       CAST(count(*) AS BIGINT) AS order_count, sum(CAST(f.total_price AS DECIMAL(38,6))) / count(*) AS avg_check,
+       CAST(row_number() OVER (ORDER BY sum(CAST(f.total_price AS DECIMAL(38,6))) DESC NULLS LAST,
             cu.first_name NULLS LAST, cu.last_name NULLS LAST, cu.email NULLS LAST,
             cu.country NULLS LAST, p.pet_type NULLS LAST) AS INTEGER) AS purchase_rank
 FROM fact_rows f JOIN dim_customer cu ON f.customer_key = cu.customer_key
@@ -172,18 +172,18 @@ SELECT year, month, quarter, monthly_revenue, order_count, avg_order_size,
        sum(monthly_revenue) OVER (PARTITION BY year ORDER BY month
                                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
          AS cumulative_revenue_ytd
-FROM (SELECT d.year, d.month, d.quarter, sum(f.total_price) AS monthly_revenue,
+FROM (SELECT d.year, d.month, d.quarter, sum(CAST(f.total_price AS DECIMAL(38,6))) AS monthly_revenue,
              CAST(count(*) AS BIGINT) AS order_count,
-             sum(f.total_price) / count(*) AS avg_order_size
+             sum(CAST(f.total_price AS DECIMAL(38,6))) / count(*) AS avg_order_size
       FROM fact_rows f JOIN dim_date d ON f.date_key = d.date_key
       GROUP BY d.year, d.month, d.quarter)
 """
 
 REPORT_SALES_BY_STORE = """
 SELECT s.name AS store_name, s.city AS store_city, s.state AS store_state,
-       s.country AS store_country, sum(f.total_price) AS total_revenue,
-       CAST(count(*) AS BIGINT) AS order_count, sum(f.total_price) / count(*) AS avg_check,
-       CAST(row_number() OVER (ORDER BY sum(f.total_price) DESC NULLS LAST, s.name, s.city,
+       s.country AS store_country, sum(CAST(f.total_price AS DECIMAL(38,6))) AS total_revenue,
+       CAST(count(*) AS BIGINT) AS order_count, sum(CAST(f.total_price AS DECIMAL(38,6))) / count(*) AS avg_check,
+       CAST(row_number() OVER (ORDER BY sum(CAST(f.total_price AS DECIMAL(38,6))) DESC NULLS LAST, s.name, s.city,
             s.state, s.country) AS INTEGER) AS revenue_rank
 FROM fact_rows f JOIN dim_store s ON f.store_key = s.store_key
 GROUP BY s.name, s.city, s.state, s.country
@@ -191,10 +191,10 @@ GROUP BY s.name, s.city, s.state, s.country
 
 REPORT_SALES_BY_SUPPLIER = """
 SELECT su.name AS supplier_name, su.country AS supplier_country,
-       c.category_name AS main_category, sum(f.total_price) AS total_revenue,
+       c.category_name AS main_category, sum(CAST(f.total_price AS DECIMAL(38,6))) AS total_revenue,
        avg(p.price) AS avg_product_price,
        CAST(count(DISTINCT p.product_key) AS BIGINT) AS product_count,
-       CAST(row_number() OVER (ORDER BY sum(f.total_price) DESC NULLS LAST, su.name, su.country,
+       CAST(row_number() OVER (ORDER BY sum(CAST(f.total_price AS DECIMAL(38,6))) DESC NULLS LAST, su.name, su.country,
             c.category_name) AS INTEGER) AS revenue_rank
 FROM fact_rows f JOIN dim_supplier su ON f.supplier_key = su.supplier_key
 JOIN dim_product p ON f.product_key = p.product_key
@@ -206,9 +206,9 @@ REPORT_PRODUCT_QUALITY = """
 SELECT p.name AS product_name, c.category_name AS product_category, p.brand AS product_brand,
        p.rating AS product_rating, CAST(p.reviews AS INTEGER) AS product_reviews,
        CAST(sum(f.quantity) AS BIGINT) AS total_sales_volume,
-       sum(f.total_price) AS total_revenue,
+       sum(CAST(f.total_price AS DECIMAL(38,6))) AS total_revenue,
        CAST(row_number() OVER (ORDER BY p.rating DESC NULLS LAST,
-            sum(f.total_price) DESC NULLS LAST, p.name, c.category_name, p.brand,
+            sum(CAST(f.total_price AS DECIMAL(38,6))) DESC NULLS LAST, p.name, c.category_name, p.brand,
             p.reviews NULLS LAST) AS INTEGER) AS quality_rank
 FROM fact_rows f JOIN dim_product p ON f.product_key = p.product_key
 JOIN dim_category c ON p.category_key = c.category_key
@@ -353,30 +353,30 @@ ANALYSIS = {
         first_name NULLS LAST, last_name NULLS LAST) AS BIGINT) AS customer_number,
         first_name, last_name, email FROM (SELECT DISTINCT customer_first_name AS first_name,
         customer_last_name AS last_name, customer_email AS email FROM conformed)""",
-    "group_sum_count": """SELECT store_country, sum(sale_total_price) AS revenue,
+    "group_sum_count": """SELECT store_country, sum(CAST(sale_total_price AS DECIMAL(38,6))) AS revenue,
         CAST(sum(sale_quantity) AS BIGINT) AS units, CAST(count(*) AS BIGINT) AS row_count
         FROM conformed GROUP BY store_country""",
-    "group_average_check": """SELECT seller_country, sum(sale_total_price) AS revenue,
-        CAST(count(*) AS BIGINT) AS row_count, sum(sale_total_price) / count(*) AS avg_check
+    "group_average_check": """SELECT seller_country, sum(CAST(sale_total_price AS DECIMAL(38,6))) AS revenue,
+        CAST(count(*) AS BIGINT) AS row_count, sum(CAST(sale_total_price AS DECIMAL(38,6))) / count(*) AS avg_check
         FROM conformed GROUP BY seller_country""",
     "group_avg": """SELECT pet_category, avg(product_price) AS avg_price,
         CAST(count(product_price) AS BIGINT) AS priced_rows FROM conformed GROUP BY pet_category""",
     "group_count_distinct": """SELECT supplier_country,
         CAST(count(DISTINCT (product_name, product_brand)) AS BIGINT) AS product_count,
-        CAST(count(*) AS BIGINT) AS row_count, sum(sale_total_price) AS revenue
+        CAST(count(*) AS BIGINT) AS row_count, sum(CAST(sale_total_price AS DECIMAL(38,6))) AS revenue
         FROM conformed GROUP BY supplier_country""",
-    "rank_by_measure": """SELECT store_country, sum(sale_total_price) AS revenue,
-        CAST(row_number() OVER (ORDER BY sum(sale_total_price) DESC NULLS LAST,
+    "rank_by_measure": """SELECT store_country, sum(CAST(sale_total_price AS DECIMAL(38,6))) AS revenue,
+        CAST(row_number() OVER (ORDER BY sum(CAST(sale_total_price AS DECIMAL(38,6))) DESC NULLS LAST,
         store_country NULLS LAST) AS INTEGER) AS revenue_rank FROM conformed GROUP BY store_country""",
     "rank_by_two_measures": """SELECT product_name, product_brand, max(product_rating) AS rating,
-        sum(sale_total_price) AS revenue, CAST(row_number() OVER (ORDER BY
-        max(product_rating) DESC NULLS LAST, sum(sale_total_price) DESC NULLS LAST,
+        sum(CAST(sale_total_price AS DECIMAL(38,6))) AS revenue, CAST(row_number() OVER (ORDER BY
+        max(product_rating) DESC NULLS LAST, sum(CAST(sale_total_price AS DECIMAL(38,6))) DESC NULLS LAST,
         product_name, product_brand) AS INTEGER) AS quality_rank
         FROM conformed GROUP BY product_name, product_brand""",
     "running_total": f"""SELECT year, month, revenue, sum(revenue) OVER (PARTITION BY year
         ORDER BY month RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS revenue_ytd
         FROM (SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
-              sum(sale_total_price) AS revenue
+              sum(CAST(sale_total_price AS DECIMAL(38,6))) AS revenue
               FROM (SELECT {_PARSE} AS d, sale_total_price FROM conformed WHERE sale_date IS NOT NULL)
               GROUP BY 1, 2)""",
 }
