@@ -171,7 +171,6 @@ SUPPLIER = DimensionSpec(
 
 # Dimensions keyed by a surrogate key, in build order (second-level ones first).
 KEYED_DIMENSIONS: tuple[DimensionSpec, ...] = (PET, CATEGORY, CUSTOMER, SELLER, PRODUCT, STORE, SUPPLIER)
-BY_NAME = {spec.name: spec for spec in KEYED_DIMENSIONS}
 
 
 def members(conformed: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -77,16 +77,10 @@ def with_positions(records: DataFrame) -> DataFrame:
     return records.select(*FIELDS, path.alias(FILE), F.monotonically_increasing_id().alias(_POS))
 
 
-def _split_headers(
-    records: DataFrame, policy: JoinPolicy
-) -> tuple[DataFrame, DataFrame]:
-    """(data records with their file's header array, per-file header table)."""
-    headers = records.groupBy(FILE).agg(
-        F.min(_POS).alias(_FIRST),
-        F.min_by(F.array(*FIELDS), F.col(_POS)).alias(_HEADER),
-    )
-    data = lookup_join(records, headers, [FILE], policy).where(F.col(_POS) != F.col(_FIRST))
-    return data, headers
+def _without_headers(records: DataFrame, policy: JoinPolicy) -> DataFrame:
+    """Data records only: each file's first record (its header) removed."""
+    firsts = records.groupBy(FILE).agg(F.min(_POS).alias(_FIRST))
+    return lookup_join(records, firsts, [FILE], policy).where(F.col(_POS) != F.col(_FIRST))
 
 
 def _checked_cast(text: Column, dtype: T.DataType, name: str) -> Column:
@@ -101,7 +95,7 @@ def _checked_cast(text: Column, dtype: T.DataType, name: str) -> Column:
 
 def bind_nullable(records: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
     """Records of nullable-source files as rows of the nullable schema (bound by position)."""
-    data, _ = _split_headers(records, policy)
+    data = _without_headers(records, policy)
     cols = []
     for f, field in zip(FIELDS, NULLABLE_SCHEMA.fields):
         text = F.col(f)
