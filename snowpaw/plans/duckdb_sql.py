@@ -389,6 +389,35 @@ FILL_DEFAULTS = "SELECT " + ", ".join(
 ) + " FROM sales_feed_a"
 
 
+def _integrity() -> str:
+    refs = (
+        ("dim_category", "category_key", "dim_product"),
+        ("dim_customer", "customer_key", "fact_rows"),
+        ("dim_date", "date_key", "fact_rows"),
+        ("dim_pet", "pet_key", "dim_customer"),
+        ("dim_product", "product_key", "fact_rows"),
+        ("dim_seller", "seller_key", "fact_rows"),
+        ("dim_store", "store_key", "fact_rows"),
+        ("dim_supplier", "supplier_key", "fact_rows"),
+    )
+    parts = []
+    for dim, key, ref in refs:
+        shown = "fact_sales" if ref == "fact_rows" else ref
+        parts.append(
+            f"SELECT '{dim}' AS table_name, '{key}' AS key, CAST(count(*) AS BIGINT) AS row_count, "
+            f"CAST(count(DISTINCT {key}) AS BIGINT) AS distinct_keys, "
+            f"CAST(min({key}) AS INTEGER) AS min_key, CAST(max({key}) AS INTEGER) AS max_key, "
+            f"'{shown}' AS referenced_by, "
+            f"(SELECT CAST(count(*) AS BIGINT) FROM {ref} r WHERE r.{key} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {dim} d WHERE d.{key} = r.{key})) AS orphan_rows FROM {dim}"
+        )
+    body = " UNION ALL ".join(parts)
+    return (
+        f"SELECT *, table_name = 'dim_date' OR (row_count = distinct_keys AND (row_count = 0 OR "
+        f"(min_key = 1 AND max_key = row_count))) AS keys_dense FROM ({body}) ORDER BY table_name"
+    )
+
+
 def statements() -> dict[str, str]:
     """Every query that has a single-node statement, by query name."""
     out: dict[str, str] = {}
@@ -402,6 +431,7 @@ def statements() -> dict[str, str]:
         "SELECT 'sales_feed_b' AS source, CAST(count(*) AS BIGINT) AS row_count FROM sales_feed_b"
     )
     out["fill_defaults"] = FILL_DEFAULTS
+    out["dimension_integrity"] = with_blocks(_integrity())
     out["raw_append"] = "SELECT * FROM sales_feed_a UNION ALL SELECT * FROM sales_feed_a"
     out["table_replace"] = with_blocks("SELECT * FROM report_sales_by_store")
     out["cast_types"] = (

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snowpaw.operators import conform
 from snowpaw.operators.joins import measured_rows
 from snowpaw.operators.numbering import row_ids as number_rows
-from snowpaw.plans import analysis, facts, sales_rows
+from snowpaw.plans import analysis, facts, integrity, sales_rows
 from snowpaw.plans import warehouse as W
 from snowpaw.plans.marts import MART_NAMES, MART_REVENUE
 from snowpaw.session import scratch_path
@@ -185,6 +185,10 @@ def fact_row_losses(spark, source_dir):
     return facts.fact_row_losses(conformed_rows(spark, source_dir), dims)
 
 
+def dimension_integrity(spark, source_dir):
+    return integrity.dimension_integrity(W.snowflake_tables(warehouse(spark, source_dir)))
+
+
 def mart_reconciliation(spark, source_dir):
     store = warehouse(spark, source_dir)
     marts = {name: store.read(name) for name in MART_NAMES}

@@ -14,7 +14,7 @@ from .conftest import data_dir
 ORDERED = {
     "top_products", "top_customers", "top_stores", "top_suppliers", "monthly_trend",
     "annual_revenue", "customers_by_country", "best_rated_products", "worst_rated_products",
-    "sales_by_rating_band", "mart_reconciliation",
+    "sales_by_rating_band", "mart_reconciliation", "dimension_integrity",
 }
 
 NAMES = sorted(n for n in statements() if hasattr(Q, n))
