@@ -128,14 +128,17 @@ def salted_join(
     keys: Sequence[str],
     policy: JoinPolicy = DEFAULT_POLICY,
     how: str = "inner",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join (inner or left) that spreads hot keys of ``large`` over ``salt_buckets`` tasks.
 
     Every salt value of a hot key has one replica of its lookup row, so each large row still
-    meets its lookup row exactly once, whichever salt it draws.
+    meets its lookup row exactly once, whichever salt it draws.  ``hot`` may be given when the
+    hot keys were found earlier (for example on the rows before a chain of joins); salting a
+    key that is no longer hot costs only replicas.
     """
     keys = list(keys)
-    hot = hot_keys(large, keys, policy).withColumn(_HOT, F.lit(True))
+    hot = (hot if hot is not None else hot_keys(large, keys, policy)).withColumn(_HOT, F.lit(True))
     buckets = policy.salt_buckets
     # The hot-key list is bounded by the shuffle partition count, so it is broadcast.
     big = large.join(F.broadcast(hot), keys, "left").withColumn(
@@ -163,13 +166,16 @@ def lookup_join(
     policy: JoinPolicy = DEFAULT_POLICY,
     small_fits: bool | None = None,
     how: str = "inner",
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join of a large table to a lookup table on ``keys`` (plain equality).
 
     ``how`` is ``inner`` or ``left``; the lookup side must be unique on ``keys``.  Broadcasts
-    the lookup side only after measuring it; otherwise salts hot keys.
+    the lookup side only after measuring it; otherwise salts hot keys, found on ``hot_source``
+    when given (rows holding the same key columns before earlier joins), else on ``large``.
     """
     fits = fits_broadcast(small, policy) if small_fits is None else small_fits
     if fits:
         return large.join(F.broadcast(small), list(keys), how)
-    return salted_join(large, small, keys, policy, how)
+    hot = hot_keys(hot_source, keys, policy) if hot_source is not None else None
+    return salted_join(large, small, keys, policy, how, hot)

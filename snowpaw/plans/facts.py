@@ -66,10 +66,13 @@ def join_key_lookup(
 ) -> DataFrame:
     """Resolve each sale row's five natural keys to surrogate keys (no date match)."""
     natural_cols = [c for _, spec in LOOKUPS for c in spec.natural.values()]
-    rows = conformed.select(*natural_cols, *keep)
+    source = conformed.select(*natural_cols, *keep)
+    rows = source
     for _, spec in LOOKUPS:
+        # Hot keys are counted on the sale rows before the chain, not on the joins so far.
         rows = lookup_join(
-            rows, _natural_lookup(dims[spec.name], spec), list(spec.natural.values()), policy, how=how
+            rows, _natural_lookup(dims[spec.name], spec), list(spec.natural.values()), policy,
+            how=how, hot_source=source,
         ).drop(*spec.natural.values())
     return rows.select(*[spec.key for _, spec in LOOKUPS], *keep)
 
