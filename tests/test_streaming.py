@@ -45,3 +45,22 @@ def test_exactly_once_across_restarts(spark):
     assert files == [(1, "a", 3), (2, "b", 2), (3, "a", 0), (4, "a", 5)]
     assert target.read(spark, RAW_A).count() == 8
     assert target.read(spark, RAW_B).count() == 2
+
+
+def test_replayed_batch_does_not_duplicate(spark):
+    base = tempfile.mkdtemp(prefix="stream-replay-", dir="/tmp")
+    landing, checkpoint = os.path.join(base, "landing"), os.path.join(base, "ckpt")
+    target = IngestTarget(os.path.join(base, "raw"))
+    _land(landing, "a", 7, 4)
+    _land(landing, "b", 8, 1)
+    start_ingest(spark, landing, target, checkpoint).awaitTermination()
+    # Simulate a crash after the batch wrote its output but before it was committed.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    start_ingest(spark, landing, target, checkpoint).awaitTermination()
+    files = [(r.file_id, r.row_count) for r in ingested_files(spark, target).collect()]
+    assert files == [(7, 4), (8, 1)]
+    assert target.read(spark, RAW_A).count() == 4
