@@ -2,7 +2,7 @@
 
 A :class:`TableStore` keeps named Parquet tables under one root folder and, when given a
 database name, also registers each one in the session catalog so that it can be read back with
-``spark.table("db.name")``.  Writes are full replacements (the reference behaviour of a
+``spark.table("db.name")``.  Writes are full replacements (the behaviour of a
 DROP + CREATE TABLE AS), except :meth:`TableStore.append`, which adds a batch.
 """
 
