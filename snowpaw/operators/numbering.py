@@ -85,16 +85,27 @@ def dense_number(
 
 
 def row_ids(
-    df: DataFrame, name: str, dtype: str = "long", max_rows: int | None = None
+    df: DataFrame,
+    name: str,
+    dtype: str = "long",
+    max_rows: int | None = None,
+    stable_partitions: bool = False,
 ) -> DataFrame:
     """Append ``name`` numbering the rows 1..N in an open order; repeated rows get distinct ids.
 
     On the single-task path rows are ordered by all their columns, so only identical rows
     (which are indistinguishable) can trade ids between runs.
+
+    ``stable_partitions`` says that recomputing ``df`` yields the same rows in the same
+    partitions and order (a file scan followed only by filters, projections and broadcast
+    joins).  Then no checkpoint is needed: per-partition counts and the numbering pass see the
+    same partitions, and a recomputed task gets the same ids.
     """
     if _small(max_rows):
         order = [F.col(c).asc_nulls_last() for c in df.columns]
         return df.select("*", F.row_number().over(Window.orderBy(*order)).cast(dtype).alias(name))
+    if stable_partitions:
+        return _number_partitions(df, name, dtype)
     checkpoint_root(df.sparkSession)
     staged = df.checkpoint(eager=True)
     return _number_partitions(staged, name, dtype)

@@ -1,8 +1,9 @@
 """A nine-row case worked out by hand: NULL keys, merged attributes that name no pet, padded and
 unpadded dates, a NULL date, a NULL price and the rating bands.
 
-Run twice: on the small-input path (single-task numbering, broadcast lookups) and with the
-large-input paths forced (checkpointed distributed numbering, salted shuffle joins).
+Run three times: on the small-input path (single-task numbering, broadcast lookups), with
+distributed numbering and broadcast lookups (the fact numbered in place), and with distributed
+numbering and salted shuffle joins (the fact checkpointed before numbering).
 """
 
 from __future__ import annotations
@@ -76,12 +77,13 @@ def _feeds(spark):
     return spark.createDataFrame(a, NULLABLE_SCHEMA), spark.createDataFrame(b, DEFAULTED_SCHEMA)
 
 
-@pytest.fixture(scope="module", params=["small", "large"])
+@pytest.fixture(scope="module", params=["small", "large-broadcast", "large-salted"])
 def built(spark, request):
     policy = JoinPolicy()
     single_task = numbering.SINGLE_TASK_ROWS
-    if request.param == "large":
+    if request.param.startswith("large"):
         numbering.SINGLE_TASK_ROWS = 0
+    if request.param == "large-salted":
         policy = JoinPolicy(broadcast_bytes=0, salt_buckets=4, hot_share=0.5)
     try:
         store = TableStore(spark, tempfile.mkdtemp(prefix="hand-", dir="/tmp"))
