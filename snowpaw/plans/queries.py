@@ -205,12 +205,9 @@ def build_snowflake(spark, source_dir):
 
 
 def build_report_marts(spark, source_dir):
-    """Rebuild the six marts over a stored snowflake built from the feeds."""
+    """Rebuild the six marts into a new location from the stored snowflake built from the feeds."""
     built = warehouse(spark, source_dir)
-    store = TableStore(spark, scratch_path(spark, "marts"))
-    for name in W.SNOWFLAKE_NAMES:
-        store.replace(name, built.read(name))
-    return W.build_report_marts(store)
+    return W.build_report_marts(TableStore(spark, scratch_path(spark, "marts")), snowflake=built)
 
 
 def refresh_warehouse(spark, source_dir):
@@ -282,9 +279,10 @@ def surrogate_keys(spark, source_dir):
 
 
 def row_ids(spark, source_dir):
+    # Conformed rows are projections of two Parquet scans: stable partitions, numbered in place.
     return number_rows(
         conformed_rows(spark, source_dir), "row_id", "bigint",
-        max_rows=raw_row_count(spark, source_dir),
+        max_rows=raw_row_count(spark, source_dir), stable_partitions=True,
     )
 
 

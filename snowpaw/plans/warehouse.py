@@ -83,9 +83,16 @@ def build_snowflake(
     return store.sizes(SNOWFLAKE_NAMES)
 
 
-def build_report_marts(store: TableStore, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Build and store the six marts from the stored snowflake; return their sizes."""
-    tables = snowflake_tables(store)
+def build_report_marts(
+    store: TableStore,
+    policy: JoinPolicy = DEFAULT_POLICY,
+    snowflake: TableStore | None = None,
+) -> DataFrame:
+    """Build and store the six marts from the stored snowflake; return their sizes.
+
+    The snowflake is read from ``snowflake`` when given, else from ``store`` itself.
+    """
+    tables = snowflake_tables(snowflake or store)
     fact = tables["fact_sales"]
 
     def mart(name: str) -> Callable[[], DataFrame]:
