@@ -96,9 +96,12 @@ def build_report_marts(
     fact = tables["fact_sales"]
 
     def mart(name: str) -> Callable[[], DataFrame]:
-        # A mart row needs a fact row and a row of its bounding table.
-        bound = min(measured_rows(fact), measured_rows(tables[MART_BOUND[name]]))
-        return lambda: store.replace(name, BUILDERS[name](fact, tables, policy, max_rows=bound))
+        def build() -> DataFrame:
+            # A mart row needs a fact row and a row of its bounding table.
+            bound = min(measured_rows(fact), measured_rows(tables[MART_BOUND[name]]))
+            return store.replace(name, BUILDERS[name](fact, tables, policy, max_rows=bound))
+
+        return build
 
     build_together({name: mart(name) for name in MART_NAMES})
     return store.sizes(MART_NAMES)
