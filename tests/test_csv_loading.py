@@ -12,6 +12,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from snowpaw.schema import RAW_NAMES
@@ -88,3 +89,11 @@ def test_bad_field_fails(spark, folder):
     _write(folder, "bad.csv", text)
     with pytest.raises(PySparkException):
         read_nullable_csv(spark, [folder]).collect()
+
+
+def test_short_record_fails(spark, folder):
+    fields = _line(BASE).split(",")
+    text = ",".join(RAW_NAMES) + "\n" + ",".join(fields[:-1]) + "\n"
+    _write(folder, "short.csv", text)
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_nullable_csv(spark, [folder]).collect()
