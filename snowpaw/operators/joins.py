@@ -70,10 +70,16 @@ def _broadcast_limit(df: DataFrame, policy: JoinPolicy) -> int:
 _MEASURED: dict[tuple, int] = {}
 
 
+def forget_measurements() -> None:
+    """Drop remembered row counts; called whenever a stored table is written."""
+    _MEASURED.clear()
+
+
 def measured_rows(df: DataFrame) -> int:
     """Row count of a DataFrame, remembered per analysed plan within this Spark application.
 
-    Lookup tables are stored tables, so the same plan always names the same files.
+    Lookup tables are stored tables, so the same plan names the same files until a table is
+    written again, which forgets every remembered count.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
     if key not in _MEASURED:
