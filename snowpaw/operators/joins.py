@@ -4,8 +4,9 @@ The sales rows are skewed: one product may hold a third of all rows, and a few c
 sellers, stores and suppliers recur in a large share of them.  A plain shuffle join sends every
 row of a hot key to one task.  Two strategies avoid that:
 
-* **broadcast**, only when the lookup side has been *measured* (row count times an estimated
-  row width) and fits under the session's ``spark.sql.autoBroadcastJoinThreshold``;
+* **broadcast**, only when the lookup side has been *measured* (its row count and the exact
+  bytes of its text columns, from one aggregate) and fits under the session's
+  ``spark.sql.autoBroadcastJoinThreshold``;
 * otherwise a **salted shuffle join**: keys that hold more than a fair share of the large side
   (found with a map-side-combined count, so the list is bounded by the partition count) are
   spread over ``salt_buckets`` sub-keys on the large side and replicated on the lookup side.
@@ -26,9 +27,9 @@ from pyspark.sql import types as T
 _SALT = "__snowpaw_salt"
 _HOT = "__snowpaw_hot"
 
-# Rough in-memory bytes per value when sizing a lookup table.
-_STRING_BYTES = 48
-_FIXED_BYTES = 8
+# In-memory bytes per row and per value, on top of the measured text bytes.
+_ROW_BYTES = 16
+_VALUE_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -48,13 +49,6 @@ class JoinPolicy:
 DEFAULT_POLICY = JoinPolicy()
 
 
-def estimated_row_bytes(schema: T.StructType) -> int:
-    total = 16
-    for f in schema.fields:
-        total += _STRING_BYTES if isinstance(f.dataType, T.StringType) else _FIXED_BYTES
-    return total
-
-
 def _broadcast_limit(df: DataFrame, policy: JoinPolicy) -> int:
     if policy.broadcast_bytes is not None:
         return policy.broadcast_bytes
@@ -67,26 +61,40 @@ def _broadcast_limit(df: DataFrame, policy: JoinPolicy) -> int:
     return int(raw)
 
 
-_MEASURED: dict[tuple, int] = {}
+_MEASURED: dict[tuple, tuple[int, int]] = {}
 
 
 def forget_measurements() -> None:
-    """Drop remembered row counts; called whenever a stored table is written."""
+    """Drop remembered sizes; called whenever a stored table is written."""
     _MEASURED.clear()
 
 
-def measured_rows(df: DataFrame) -> int:
-    """Row count of a DataFrame, remembered per analysed plan within this Spark application.
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of a DataFrame from one aggregate, remembered per analysed plan.
 
-    Lookup tables are stored tables, so the same plan names the same files until a table is
-    written again, which forgets every remembered count.
+    Bytes are the exact UTF-8 length of every text value plus a fixed width for every other
+    value and row.  Lookup tables are stored tables, so the same plan names the same files
+    until a table is written again, which forgets every remembered size.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
     if key not in _MEASURED:
-        _MEASURED[key] = df.count()
+        text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+        fixed = len(df.schema.fields) - len(text)
+        text_bytes = [F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)) for c in text]
+        row = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            sum(text_bytes, F.lit(0)).cast("long").alias("text_bytes"),
+        ).first()
+        rows = row["rows"]
+        _MEASURED[key] = (rows, rows * (_ROW_BYTES + _VALUE_BYTES * (fixed + len(text))) + row["text_bytes"])
     return _MEASURED[key]
 
 
+def measured_rows(df: DataFrame) -> int:
+    """Row count of a DataFrame (see :func:`measured_size`)."""
+    return measured_size(df)[0]
+
+
 def fits_broadcast(small: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> bool:
     """Measure the lookup side and say whether it may be broadcast.
 
@@ -96,8 +104,8 @@ def fits_broadcast(small: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> boo
     limit = _broadcast_limit(small, policy)
     if limit <= 0:
         return False
-    rows = measured_rows(small)
-    return rows <= policy.broadcast_rows and rows * estimated_row_bytes(small.schema) <= limit
+    rows, size = measured_size(small)
+    return rows <= policy.broadcast_rows and size <= limit
 
 
 def hot_keys(large: DataFrame, keys: Sequence[str], policy: JoinPolicy) -> DataFrame:
