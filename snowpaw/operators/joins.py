@@ -65,18 +65,18 @@ _MEASURED: dict[tuple, tuple[int, int]] = {}
 
 
 def forget_measurements() -> None:
-    """Drop remembered sizes; called whenever a stored table is written."""
+    """Drop every remembered size."""
     _MEASURED.clear()
 
 
 def measured_size(df: DataFrame) -> tuple[int, int]:
-    """(rows, bytes) of a DataFrame from one aggregate, remembered per analysed plan.
+    """(rows, bytes) of a DataFrame from one aggregate, remembered per plan and input files.
 
     Bytes are the exact UTF-8 length of every text value plus a fixed width for every other
-    value and row.  Lookup tables are stored tables, so the same plan names the same files
-    until a table is written again, which forgets every remembered size.
+    value and row.  A table written again gets new files, so its size is measured again.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    files = hash(tuple(sorted(df.inputFiles())))
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files)
     if key not in _MEASURED:
         text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
         fixed = len(df.schema.fields) - len(text)

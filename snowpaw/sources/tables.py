@@ -13,8 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snowpaw.operators.joins import forget_measurements
-
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -40,7 +38,6 @@ class TableStore:
             )
         else:
             df.write.mode("overwrite").parquet(self.path(name))
-        forget_measurements()
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
@@ -51,7 +48,6 @@ class TableStore:
             )
         else:
             df.write.mode("append").parquet(self.path(name))
-        forget_measurements()
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
