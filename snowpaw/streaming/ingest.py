@@ -64,16 +64,21 @@ class IngestTarget:
 
 def _write_batch(target: IngestTarget, policy: JoinPolicy):
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = with_positions(batch).withColumn("__source", _source())
-        rows_a = bind_nullable(records.where(F.col("__source") == "a").drop("__source"), policy)
-        rows_b = bind_defaulted(records.where(F.col("__source") == "b").drop("__source"), policy)
-        ledger = records_per_file(records).select(
-            _file_id().alias("file_id"), _source().alias("source"), "row_count"
-        )
-        # Overwriting the batch's own folders makes a replayed batch idempotent.
-        rows_a.drop(FILE).write.mode("overwrite").parquet(target.batch_path(RAW_A, batch_id))
-        rows_b.drop(FILE).write.mode("overwrite").parquet(target.batch_path(RAW_B, batch_id))
-        ledger.write.mode("overwrite").parquet(target.batch_path(LEDGER, batch_id))
+        # The batch's records feed three writes; keep them parsed once.  A lost cached block is
+        # recomputed from the same files in the same order, so positions stay the same.
+        records = with_positions(batch).withColumn("__source", _source()).persist()
+        try:
+            rows_a = bind_nullable(records.where(F.col("__source") == "a").drop("__source"), policy)
+            rows_b = bind_defaulted(records.where(F.col("__source") == "b").drop("__source"), policy)
+            ledger = records_per_file(records).select(
+                _file_id().alias("file_id"), _source().alias("source"), "row_count"
+            )
+            # Overwriting the batch's own folders makes a replayed batch idempotent.
+            rows_a.drop(FILE).write.mode("overwrite").parquet(target.batch_path(RAW_A, batch_id))
+            rows_b.drop(FILE).write.mode("overwrite").parquet(target.batch_path(RAW_B, batch_id))
+            ledger.write.mode("overwrite").parquet(target.batch_path(LEDGER, batch_id))
+        finally:
+            records.unpersist()
 
     return write
 
