@@ -13,6 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snowpaw.operators.filters import filter_equals
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
@@ -72,3 +74,23 @@ class TableStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out.orderBy("name")
+
+    def listing(self) -> DataFrame:
+        """The session catalog's tables as (database, name); one row per table, metadata only."""
+        rows = [
+            (t.namespace[0] if t.namespace else None, t.name)
+            for db in self.spark.catalog.listDatabases()
+            for t in self.spark.catalog.listTables(db.name)
+        ]
+        return self.spark.createDataFrame(rows, "database string, name string")
+
+    def catalog_sizes(self) -> DataFrame:
+        """Row count of every table the catalog lists under this store's database, by name.
+
+        Unlike :meth:`sizes`, the table names come from the catalog, so tables added later are
+        reported too.  A table that cannot be read fails the job.
+        """
+        if not self.database:
+            raise ValueError("catalog_sizes needs a store registered under a database")
+        names = [r.name for r in filter_equals(self.listing(), "database", self.database).collect()]
+        return self.sizes(names)

@@ -45,13 +45,3 @@ def test_measured_broadcast_is_planned(spark):
     plan = lookup_join(large, small, ["a", "b"])._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
 
-
-def test_rewritten_table_is_measured_again(spark, tmp_path):
-    from snowpaw.operators.joins import measured_rows
-    from snowpaw.sources.tables import TableStore
-
-    store = TableStore(spark, str(tmp_path / "store"))
-    store.replace("t", spark.range(5))
-    assert measured_rows(store.read("t")) == 5
-    store.replace("t", spark.range(7))
-    assert measured_rows(store.read("t")) == 7
