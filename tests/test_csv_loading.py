@@ -1,4 +1,5 @@
-"""CSV loading of landed files: NULL versus '', quoting, rounding, header binding by name.
+"""CSV loading of landed files: NULL versus '', quoting, rounding, header binding by name,
+and an exact round trip of random text.
 
 All file contents below are made up for the test.
 """
@@ -12,6 +13,8 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
@@ -97,3 +100,32 @@ def test_short_record_fails(spark, folder):
     _write(folder, "short.csv", text)
     with pytest.raises((PySparkException, Py4JJavaError)):
         read_nullable_csv(spark, [folder]).collect()
+
+
+# Random text for the round trip: commas, quotes, line breaks, blanks and non-ASCII letters.
+_TEXT = st.text(
+    alphabet=st.sampled_from(list('ab ,"\n\r\'éЖ美;#') + ["\t"]), min_size=0, max_size=12
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(st.tuples(_TEXT, _TEXT, st.integers(-5, 10**6), st.floats(-1e6, 1e6, allow_nan=False)),
+                  min_size=1, max_size=25),
+    seed=st.randoms(use_true_random=False),
+)
+def test_defaulted_round_trip(spark, rows, seed):
+    folder = tempfile.mkdtemp(prefix="csv-prop-", dir="/tmp")
+    order = list(RAW_NAMES)
+    seed.shuffle(order)
+    buf = io.StringIO()
+    w = csv.writer(buf, lineterminator="\n")
+    w.writerow(order)
+    for first, desc, age, price in rows:
+        rec = dict(BASE, customer_first_name=first, product_description=desc,
+                   customer_age=str(age), product_price=repr(price))
+        w.writerow([rec[n] for n in order])
+    _write(folder, "prop.csv", buf.getvalue())
+    got = [(r.customer_first_name, r.product_description, r.customer_age, r.product_price)
+           for r in read_defaulted_csv(spark, [folder]).collect()]
+    assert sorted(got, key=repr) == sorted([(f, d, a, p) for f, d, a, p in rows], key=repr)
