@@ -129,3 +129,24 @@ def test_defaulted_round_trip(spark, rows, seed):
     got = [(r.customer_first_name, r.product_description, r.customer_age, r.product_price)
            for r in read_defaulted_csv(spark, [folder]).collect()]
     assert sorted(got, key=repr) == sorted([(f, d, a, p) for f, d, a, p in rows], key=repr)
+
+
+def _quoted(v):
+    """NULL as an unquoted empty field, any text (even '') quoted."""
+    return "" if v is None else '"' + v.replace('"', '""') + '"'
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), _TEXT), st.one_of(st.none(), _TEXT)),
+                     min_size=1, max_size=25))
+def test_nullable_round_trip_keeps_null_apart_from_empty(spark, rows):
+    folder = tempfile.mkdtemp(prefix="csv-prop-a-", dir="/tmp")
+    lines = [",".join(RAW_NAMES)]
+    for last, desc in rows:
+        rec = {n: _quoted(BASE[n]) for n in RAW_NAMES}
+        rec.update(customer_last_name=_quoted(last), product_description=_quoted(desc))
+        lines.append(",".join(rec[n] for n in RAW_NAMES))
+    _write(folder, "prop.csv", "\n".join(lines))
+    got = [(r.customer_last_name, r.product_description)
+           for r in read_nullable_csv(spark, [folder]).collect()]
+    assert sorted(got, key=repr) == sorted(rows, key=repr)
