@@ -94,85 +94,105 @@ report_product_quality = _table("report_product_quality")
 
 
 def top_products(spark, source_dir):
+    """The ten products with the most revenue, in rank order."""
     return analysis.top_products(warehouse(spark, source_dir).read("report_sales_by_product"))
 
 
 def revenue_by_category(spark, source_dir):
+    """Revenue and units per product category, largest revenue first."""
     return analysis.revenue_by_category(warehouse(spark, source_dir).read("report_sales_by_product"))
 
 
 def top_customers(spark, source_dir):
+    """The ten customers with the most revenue, in rank order."""
     return analysis.top_customers(warehouse(spark, source_dir).read("report_sales_by_customer"))
 
 
 def customers_by_country(spark, source_dir):
+    """The fifteen customer countries with the most revenue, with customer counts."""
     return analysis.customers_by_country(warehouse(spark, source_dir).read("report_sales_by_customer"))
 
 
 def monthly_trend(spark, source_dir):
+    """The monthly time mart in calendar order."""
     return analysis.monthly_trend(warehouse(spark, source_dir).read("report_sales_by_time"))
 
 
 def annual_revenue(spark, source_dir):
+    """Revenue and sale count per year, oldest first."""
     return analysis.annual_revenue(warehouse(spark, source_dir).read("report_sales_by_time"))
 
 
 def top_stores(spark, source_dir):
+    """The five stores with the most revenue, in rank order."""
     return analysis.top_stores(warehouse(spark, source_dir).read("report_sales_by_store"))
 
 
 def stores_by_country(spark, source_dir):
+    """Store revenue and store count per country, largest revenue first."""
     return analysis.stores_by_country(warehouse(spark, source_dir).read("report_sales_by_store"))
 
 
 def top_suppliers(spark, source_dir):
+    """The five supplier-category rows with the most revenue, in rank order."""
     return analysis.top_suppliers(warehouse(spark, source_dir).read("report_sales_by_supplier"))
 
 
 def suppliers_by_country(spark, source_dir):
+    """Supplier-category rows and revenue per supplier country, largest revenue first."""
     return analysis.suppliers_by_country(warehouse(spark, source_dir).read("report_sales_by_supplier"))
 
 
 def best_rated_products(spark, source_dir):
+    """The ten highest-rated products with units and revenue."""
     return analysis.best_rated_products(warehouse(spark, source_dir).read("report_product_quality"))
 
 
 def worst_rated_products(spark, source_dir):
+    """The ten lowest-rated products with units sold."""
     return analysis.worst_rated_products(warehouse(spark, source_dir).read("report_product_quality"))
 
 
 def sales_by_rating_band(spark, source_dir):
+    """Product count, revenue and mean units per rating band."""
     return analysis.sales_by_rating_band(warehouse(spark, source_dir).read("report_product_quality"))
 
 
 def customer_pet_preview(spark, source_dir):
+    """Ten sample customers with their pet's type and breed."""
     store = warehouse(spark, source_dir)
     return analysis.customer_pet_preview(store.read("dim_customer"), store.read("dim_pet"))
 
 
 def product_category_preview(spark, source_dir):
+    """Ten sample products with their category pair."""
     store = warehouse(spark, source_dir)
     return analysis.product_category_preview(store.read("dim_product"), store.read("dim_category"))
 
 
 def fact_row_count(spark, source_dir):
+    """Labelled row count of the sales fact."""
     return analysis.labelled_count(warehouse(spark, source_dir).read("fact_sales"), "fact_sales")
 
 
 def source_row_count(spark, source_dir):
+    """Labelled row count of the defaulted raw feed."""
     _, feed_b = read_feeds(spark, source_dir)
     return analysis.labelled_count(feed_b, FEED_B)
 
 
 def warehouse_table_sizes(spark, source_dir):
+    """Row count of each of the fifteen warehouse tables, by name."""
     return warehouse(spark, source_dir).sizes(W.WAREHOUSE_NAMES)
 
 
 def full_names(spark, source_dir):
+    """Display name of every customer of the customer dimension."""
     return sales_rows.full_names(warehouse(spark, source_dir).read("dim_customer"))
 
 
 def band_values(spark, source_dir):
+    """Rating band of every product of the product dimension."""
     return analysis.band_values(warehouse(spark, source_dir).read("dim_product"))
 
 
@@ -180,16 +200,19 @@ def band_values(spark, source_dir):
 
 
 def fact_row_losses(spark, source_dir):
+    """Raw sale rows the fact drops, counted by the first lookup they fail."""
     store = warehouse(spark, source_dir)
     dims = W.snowflake_tables(store)
     return facts.fact_row_losses(conformed_rows(spark, source_dir), dims)
 
 
 def dimension_integrity(spark, source_dir):
+    """Dense-key and orphan-reference checks for every keyed dimension."""
     return integrity.dimension_integrity(W.snowflake_tables(warehouse(spark, source_dir)))
 
 
 def mart_reconciliation(spark, source_dir):
+    """Each mart's summed revenue beside the fact's."""
     store = warehouse(spark, source_dir)
     marts = {name: store.read(name) for name in MART_NAMES}
     return sales_rows.mart_reconciliation(store.read("fact_sales"), marts, MART_REVENUE)
@@ -199,6 +222,7 @@ def mart_reconciliation(spark, source_dir):
 
 
 def build_snowflake(spark, source_dir):
+    """Build the eight dimensions and the fact into a new location; their sizes."""
     store = TableStore(spark, scratch_path(spark, "snowflake"))
     feed_a, feed_b = read_feeds(spark, source_dir)
     return W.build_snowflake(store, feed_a, feed_b)
@@ -211,6 +235,7 @@ def build_report_marts(spark, source_dir):
 
 
 def refresh_warehouse(spark, source_dir):
+    """Rebuild all fifteen tables into a new location; their sizes."""
     store = TableStore(spark, scratch_path(spark, "refresh"))
     feed_a, feed_b = read_feeds(spark, source_dir)
     return W.refresh_warehouse(store, feed_a, feed_b)
@@ -243,42 +268,51 @@ def table_replace(spark, source_dir):
 
 
 def union_sources(spark, source_dir):
+    """Conformed rows of both feeds, repeats kept."""
     return conformed_rows(spark, source_dir)
 
 
 def union_distinct(spark, source_dir):
+    """Conformed rows of both feeds with repeated rows removed."""
     return conform.union_distinct(conformed_rows(spark, source_dir))
 
 
 def fill_defaults(spark, source_dir):
+    """The nullable feed with its NULL defaults applied."""
     feed_a, _ = read_feeds(spark, source_dir)
     return conform.fill_defaults(feed_a)
 
 
 def cast_types(spark, source_dir):
+    """The nullable feed's money columns as double and sale_date as a date."""
     feed_a, _ = read_feeds(spark, source_dir)
     return conform.cast_types(feed_a)
 
 
 def project_entity(spark, source_dir):
+    """Every sale row projected onto the store entity's columns."""
     return sales_rows.project_store(conformed_rows(spark, source_dir))
 
 
 def parse_sale_dates(spark, source_dir):
+    """Every distinct sale_date text with the date it names."""
     return sales_rows.parse_sale_dates(conformed_rows(spark, source_dir))
 
 
 def merge_by_max(spark, source_dir):
+    """One row per product natural key, each attribute its own maximum."""
     return sales_rows.merged_products(conformed_rows(spark, source_dir))
 
 
 def surrogate_keys(spark, source_dir):
+    """Dense numbers for every distinct customer natural key."""
     return sales_rows.surrogate_keys(
         conformed_rows(spark, source_dir), max_rows=raw_row_count(spark, source_dir)
     )
 
 
 def row_ids(spark, source_dir):
+    """Every conformed row with a dense id."""
     # Conformed rows are projections of two Parquet scans: stable partitions, numbered in place.
     return number_rows(
         conformed_rows(spark, source_dir), "row_id", "bigint",
@@ -287,48 +321,58 @@ def row_ids(spark, source_dir):
 
 
 def group_sum_count(spark, source_dir):
+    """Revenue, units and rows per store country over raw rows."""
     return sales_rows.group_sum_count(conformed_rows(spark, source_dir))
 
 
 def group_average_check(spark, source_dir):
+    """Average check per seller country over raw rows."""
     return sales_rows.group_average_check(conformed_rows(spark, source_dir))
 
 
 def group_avg(spark, source_dir):
+    """Mean listed price per pet category over raw rows."""
     return sales_rows.group_avg(conformed_rows(spark, source_dir))
 
 
 def group_count_distinct(spark, source_dir):
+    """Distinct products, rows and revenue per supplier country over raw rows."""
     return sales_rows.group_count_distinct(conformed_rows(spark, source_dir))
 
 
 def rank_by_measure(spark, source_dir):
+    """Store countries ranked by raw revenue."""
     return sales_rows.rank_by_measure(
         conformed_rows(spark, source_dir), max_rows=raw_row_count(spark, source_dir)
     )
 
 
 def rank_by_two_measures(spark, source_dir):
+    """Products ranked by highest rating, then raw revenue."""
     return sales_rows.rank_by_two_measures(
         conformed_rows(spark, source_dir), max_rows=raw_row_count(spark, source_dir)
     )
 
 
 def running_total(spark, source_dir):
+    """Monthly raw revenue with a year-to-date running total."""
     return sales_rows.running_total(conformed_rows(spark, source_dir))
 
 
 def join_subdimension(spark, source_dir):
+    """Merged customers with the key of their merged pet."""
     store = warehouse(spark, source_dir)
     return sales_rows.join_subdimension(conformed_rows(spark, source_dir), store.read("dim_pet"))
 
 
 def join_key_lookup(spark, source_dir):
+    """Sale rows with their five dimension keys resolved."""
     dims = W.snowflake_tables(warehouse(spark, source_dir))
     return facts.join_key_lookup(conformed_rows(spark, source_dir), dims)
 
 
 def join_parsed_date(spark, source_dir):
+    """Sale rows with the calendar key of their parsed sale date."""
     store = warehouse(spark, source_dir)
     rows = conformed_rows(spark, source_dir)
     return facts.join_parsed_date(rows, store.read("dim_date")).select(
@@ -337,11 +381,13 @@ def join_parsed_date(spark, source_dir):
 
 
 def join_star(spark, source_dir):
+    """Fact rows widened with their store's attributes."""
     store = warehouse(spark, source_dir)
     return sales_rows.join_star(store.read("fact_sales"), store.read("dim_store"))
 
 
 def join_snowflake(spark, source_dir):
+    """Fact rows widened with their product and its category."""
     store = warehouse(spark, source_dir)
     return sales_rows.join_snowflake(
         store.read("fact_sales"), store.read("dim_product"), store.read("dim_category")
