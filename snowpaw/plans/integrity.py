@@ -35,32 +35,50 @@ def _orphans(referencing: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
 
 
+def _null(dtype: str):
+    return F.lit(None).cast(dtype)
+
+
 def dimension_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Key statistics and orphan counts per dimension, merged by table name (no joins)."""
     parts = []
     for dim_name, key, ref_name in REFERENCES:
         dim = tables[dim_name]
-        stats = dim.agg(
-            F.count(F.lit(1)).cast("bigint").alias("row_count"),
-            F.count_distinct(F.col(key)).cast("bigint").alias("distinct_keys"),
-            F.min(key).cast("int").alias("min_key"),
-            F.max(key).cast("int").alias("max_key"),
-        ).withColumn("__k", F.lit(1))
-        orphans = _orphans(tables[ref_name], dim, key).withColumn("__k", F.lit(1))
         parts.append(
-            stats.join(orphans, "__k", "inner").select(
-                F.lit(dim_name).alias("table_name"),
-                F.lit(key).alias("key"),
-                "row_count",
-                "distinct_keys",
-                "min_key",
-                "max_key",
-                F.lit(ref_name).alias("referenced_by"),
-                "orphan_rows",
+            dim.agg(
+                F.count(F.lit(1)).cast("bigint").alias("row_count"),
+                F.count_distinct(F.col(key)).cast("bigint").alias("distinct_keys"),
+                F.min(key).cast("int").alias("min_key"),
+                F.max(key).cast("int").alias("max_key"),
+            ).select(F.lit(dim_name).alias("table_name"), "row_count", "distinct_keys",
+                     "min_key", "max_key", _null("bigint").alias("orphan_rows"))
+        )
+        parts.append(
+            _orphans(tables[ref_name], dim, key).select(
+                F.lit(dim_name).alias("table_name"), _null("bigint").alias("row_count"),
+                _null("bigint").alias("distinct_keys"), _null("int").alias("min_key"),
+                _null("int").alias("max_key"), "orphan_rows",
             )
         )
-    out = parts[0]
+    stacked = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        stacked = stacked.unionByName(p)
+    merged = stacked.groupBy("table_name").agg(
+        *[F.max(c).alias(c) for c in ("row_count", "distinct_keys", "min_key", "max_key", "orphan_rows")]
+    )
+    keys = {d: (k, r) for d, k, r in REFERENCES}
+    key_col = F.create_map(*[x for d, (k, _) in keys.items() for x in (F.lit(d), F.lit(k))])
+    ref_col = F.create_map(*[x for d, (_, r) in keys.items() for x in (F.lit(d), F.lit(r))])
+    out = merged.select(
+        "table_name",
+        key_col[F.col("table_name")].alias("key"),
+        "row_count",
+        "distinct_keys",
+        "min_key",
+        "max_key",
+        ref_col[F.col("table_name")].alias("referenced_by"),
+        "orphan_rows",
+    )
     # dim_date is keyed by the date itself (yyyymmdd), so density applies to the others only.
     dense = (F.col("table_name") == "dim_date") | (
         (F.col("row_count") == F.col("distinct_keys"))

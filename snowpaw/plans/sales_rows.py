@@ -210,28 +210,30 @@ def full_names(dim_customer: DataFrame) -> DataFrame:
 def mart_reconciliation(
     fact: DataFrame, marts: Mapping[str, DataFrame], revenue_columns: Mapping[str, str]
 ) -> DataFrame:
-    """Each mart's summed revenue beside the fact's; the two must be equal."""
-    fact_total = fact.agg(exact_sum(F.col("total_price")).alias("fact_revenue")).select(
-        F.lit(1).alias("__k"), "fact_revenue"
-    )
+    """Each mart's summed revenue beside the fact's; the two must be equal.
+
+    One row per mart plus one for the fact are stacked; the fact's total reaches every mart row
+    through a window over those few rows.
+    """
     parts = [
-        marts[name].agg(exact_sum(F.col(col)).alias("mart_revenue")).select(
-            F.lit(name).alias("mart"), "mart_revenue"
+        marts[name].agg(exact_sum(F.col(col)).alias("revenue")).select(
+            F.lit(name).alias("mart"), "revenue", F.lit(False).alias("is_fact")
         )
         for name, col in sorted(revenue_columns.items())
     ]
-    per_mart = parts[0]
-    for p in parts[1:]:
-        per_mart = per_mart.unionByName(p)
-    # Attach the single fact total through an equi-join on a constant key.
+    stacked = fact.agg(exact_sum(F.col("total_price")).alias("revenue")).select(
+        F.lit("fact_sales").alias("mart"), "revenue", F.lit(True).alias("is_fact")
+    )
+    for p in parts:
+        stacked = stacked.unionByName(p)
+    fact_total = F.max(F.when(F.col("is_fact"), F.col("revenue"))).over(Window.partitionBy())
     return (
-        per_mart.withColumn("__k", F.lit(1))
-        .join(F.broadcast(fact_total), "__k", "inner")
+        stacked.select("mart", "revenue", "is_fact", fact_total.alias("fact_revenue"))
+        .where(~F.col("is_fact"))
         .select(
             "mart",
-            as_double(F.col("mart_revenue")).alias("mart_revenue"),
+            as_double(F.col("revenue")).alias("mart_revenue"),
             as_double(F.col("fact_revenue")).alias("fact_revenue"),
         )
         .orderBy("mart")
     )
-
