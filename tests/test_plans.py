@@ -56,3 +56,10 @@ def test_large_numbering_has_no_window_over_rows(spark):
     assert plan.count("Window") == 1
     assert "BroadcastHashJoin" in plan
     assert sorted(r.n for r in numbered.collect()) == list(range(1, 20001))
+
+
+@pytest.mark.parametrize("name", ["mart_reconciliation", "dimension_integrity", "fact_row_losses"])
+def test_no_nested_loop_or_cartesian_joins(spark, sf001, name):
+    plan = plan_of(getattr(Q, name)(spark, sf001))
+    assert "BroadcastNestedLoopJoin" not in plan
+    assert "CartesianProduct" not in plan
