@@ -54,6 +54,8 @@ def stream_state(arrivals: str, schema, spark, files_per_batch: int = 1000) -> D
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Many small stores must not each reserve space for logs.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     out = scratch_path(spark, "dedup-state")
     (
         session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
