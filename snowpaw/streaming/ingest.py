@@ -11,6 +11,9 @@ micro-batch is parsed with the batch loader's rules and written with ``foreachBa
 folders named after the batch id, replacing any earlier attempt of the same batch; the replay
 of a batch therefore overwrites, never duplicates.  A per-file ledger (file_id, source,
 row_count) is written the same way.
+
+Files may land late and out of order, so a file's age never excludes it.  A file outside the
+layout (another source, no file id) fails its batch before anything is written.
 """
 
 from __future__ import annotations
@@ -35,7 +38,8 @@ RAW_A = "raw_sales_a"
 RAW_B = "raw_sales_b"
 LEDGER = "ingest_ledger"
 
-
+# Spark's file source skips files this much older than the newest one; its default is a week.
+MAX_FILE_AGE = "100000d"
 
 def _source():
     return F.regexp_extract(F.col(FILE), r"/source=([ab])/", 1)
@@ -71,8 +75,12 @@ def _write_batch(target: IngestTarget, policy: JoinPolicy):
             rows_a = bind_nullable(records.where(F.col("__source") == "a").drop("__source"), policy)
             rows_b = bind_defaulted(records.where(F.col("__source") == "b").drop("__source"), policy)
             ledger = records_per_file(records).select(
-                _file_id().alias("file_id"), _source().alias("source"), "row_count"
+                _file_id().alias("file_id"), _source().alias("source"), "row_count", FILE
             )
+            stray = ledger.where("source = '' or file_id is null").select(FILE).first()
+            if stray:
+                raise ValueError(f"not in a folder source=<a|b>/file_id=<number>: {stray[0]}")
+            ledger = ledger.drop(FILE)
             # Overwriting the batch's own folders makes a replayed batch idempotent.
             rows_a.drop(FILE).write.mode("overwrite").parquet(target.batch_path(RAW_A, batch_id))
             rows_b.drop(FILE).write.mode("overwrite").parquet(target.batch_path(RAW_B, batch_id))
@@ -94,7 +102,9 @@ def start_ingest(
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
     """Start the ingest stream; with ``available_now`` it stops once the landed files are in."""
-    reader = spark.readStream.schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS)
+    reader = spark.readStream.schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS).option(
+        "maxFileAge", MAX_FILE_AGE
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.csv(landing).select("*", F.col("_metadata.file_path").alias(FILE))

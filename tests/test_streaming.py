@@ -8,6 +8,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from snowpaw.schema import RAW_NAMES
 from snowpaw.streaming.ingest import RAW_A, RAW_B, IngestTarget, ingested_files, start_ingest
 
@@ -64,3 +67,25 @@ def test_replayed_batch_does_not_duplicate(spark):
     files = [(r.file_id, r.row_count) for r in ingested_files(spark, target).collect()]
     assert files == [(7, 4), (8, 1)]
     assert target.read(spark, RAW_A).count() == 4
+
+
+def test_late_files_are_taken(spark):
+    base = tempfile.mkdtemp(prefix="stream-late-", dir="/tmp")
+    landing, checkpoint = os.path.join(base, "landing"), os.path.join(base, "ckpt")
+    target = IngestTarget(os.path.join(base, "raw"))
+    _land(landing, "a", 1, 3)
+    start_ingest(spark, landing, target, checkpoint).awaitTermination()
+    _land(landing, "a", 2, 4)
+    late = os.path.join(landing, "source=a", "file_id=2", "part.csv")
+    os.utime(late, (1_000_000_000, 1_000_000_000))  # years before the first file
+    start_ingest(spark, landing, target, checkpoint).awaitTermination()
+    assert [r.file_id for r in ingested_files(spark, target).collect()] == [1, 2]
+    assert target.read(spark, RAW_A).count() == 7
+
+
+def test_unknown_source_fails(spark):
+    base = tempfile.mkdtemp(prefix="stream-stray-", dir="/tmp")
+    landing, checkpoint = os.path.join(base, "landing"), os.path.join(base, "ckpt")
+    _land(landing, "c", 1, 5)
+    with pytest.raises(StreamingQueryException, match="source=c"):
+        start_ingest(spark, landing, IngestTarget(os.path.join(base, "raw")), checkpoint).awaitTermination()
