@@ -14,10 +14,7 @@ survive a fact-sized or even a customer-sized input.  Instead:
 4. each row's number is its partition's offset plus its position inside the partition, taken
    from ``monotonically_increasing_id`` (partition index in the upper bits, position below).
 
-When the caller can prove the input is small (``max_rows`` at most ``SINGLE_TASK_ROWS``, e.g.
-because the input has no more rows than a stored table it was derived from), one ordered
-window numbers the rows in a single task instead; that saves the sampling, checkpoint and
-offset jobs, which dominate at small sizes.
+Every input is numbered this way, whatever its size.
 """
 
 from __future__ import annotations
@@ -35,13 +32,6 @@ _OFFSET = "__snowpaw_offset"
 _COUNT = "__snowpaw_count"
 _POSITION_BITS = 33
 
-# Largest proven row count numbered in a single task by one ordered window.
-SINGLE_TASK_ROWS = 1_000_000
-
-
-def _small(max_rows: int | None) -> bool:
-    return max_rows is not None and max_rows <= SINGLE_TASK_ROWS
-
 
 def _number_partitions(staged: DataFrame, name: str, dtype: str) -> DataFrame:
     cols = staged.columns
@@ -64,51 +54,24 @@ def _number_partitions(staged: DataFrame, name: str, dtype: str) -> DataFrame:
     )
 
 
-def dense_number(
-    df: DataFrame,
-    order: Sequence[Column],
-    name: str,
-    dtype: str = "int",
-    max_rows: int | None = None,
-) -> DataFrame:
+def dense_number(df: DataFrame, order: Sequence[Column], name: str, dtype: str = "int") -> DataFrame:
     """Append ``name`` numbering the rows 1..N in the given total order.
 
     The order must be total (no ties) for the numbers to be reproducible; callers pass every
-    grouping column as a tie-breaker.  ``max_rows`` is a proven upper bound on the input's
-    row count, if known.
+    grouping column as a tie-breaker.
     """
-    if _small(max_rows):
-        return df.select("*", F.row_number().over(Window.orderBy(*order)).cast(dtype).alias(name))
     checkpoint_root(df.sparkSession)
-    staged = df.orderBy(*order).checkpoint(eager=True)
-    return _number_partitions(staged, name, dtype)
+    return _number_partitions(df.orderBy(*order).checkpoint(eager=True), name, dtype)
 
 
-def row_ids(
-    df: DataFrame,
-    name: str,
-    dtype: str = "long",
-    max_rows: int | None = None,
-    stable_partitions: bool = False,
-) -> DataFrame:
+def row_ids(df: DataFrame, name: str, dtype: str = "long") -> DataFrame:
     """Append ``name`` numbering the rows 1..N in an open order; repeated rows get distinct ids.
 
-    On the single-task path rows are ordered by all their columns, so only identical rows
-    (which are indistinguishable) can trade ids between runs.
-
-    ``stable_partitions`` says that recomputing ``df`` yields the same rows in the same
-    partitions and order (a file scan followed only by filters, projections and broadcast
-    joins).  Then no checkpoint is needed: per-partition counts and the numbering pass see the
-    same partitions, and a recomputed task gets the same ids.
+    The rows are stored first: counting and numbering then see the same partitions, even where
+    running ``df`` again would deal its rows differently.
     """
-    if _small(max_rows):
-        order = [F.col(c).asc_nulls_last() for c in df.columns]
-        return df.select("*", F.row_number().over(Window.orderBy(*order)).cast(dtype).alias(name))
-    if stable_partitions:
-        return _number_partitions(df, name, dtype)
     checkpoint_root(df.sparkSession)
-    staged = df.checkpoint(eager=True)
-    return _number_partitions(staged, name, dtype)
+    return _number_partitions(df.checkpoint(eager=True), name, dtype)
 
 
 def asc(name: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowpaw.functions.dates import parse_sale_date
-from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, fits_broadcast, lookup_join
+from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
 from snowpaw.operators.numbering import row_ids
 from snowpaw.plans.dimensions import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER, DimensionSpec
 
@@ -102,21 +102,15 @@ def build_fact_sales(
     conformed: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
-    max_rows: int | None = None,
+    key_type: str = "int",
 ) -> DataFrame:
     """The sales fact with a dense sale_key 1..N in an open order.
 
-    ``max_rows`` is a proven bound on the fact's rows (the conformed row count).  When every
-    lookup is a broadcast, the fact keeps the raw scan's partitions and row order, so it is
-    numbered in place and written once; otherwise it is checkpointed before numbering.
+    The joined rows are stored once and numbered from there.  A fact of more than 2,147,483,647
+    rows needs ``key_type="bigint"``.
     """
     fact = unnumbered_fact(conformed, dims, policy)
-    all_broadcast = all(
-        fits_broadcast(_natural_lookup(dims[spec.name], spec), policy) for _, spec in LOOKUPS
-    ) and fits_broadcast(date_lookup(conformed, dims["dim_date"]), policy)
-    return row_ids(
-        fact, "sale_key", "int", max_rows=max_rows, stable_partitions=all_broadcast
-    ).select(*FACT_COLUMNS)
+    return row_ids(fact, "sale_key", key_type).select(*FACT_COLUMNS)
 
 
 def fact_row_losses(

@@ -27,16 +27,6 @@ MART_NAMES = (
     "report_sales_by_time",
 )
 
-# The dimension whose row count bounds each mart's rows (every mart row also needs a fact row).
-MART_BOUND = {
-    "report_product_quality": "dim_product",
-    "report_sales_by_customer": "dim_customer",
-    "report_sales_by_product": "dim_product",
-    "report_sales_by_store": "dim_store",
-    "report_sales_by_supplier": "fact_sales",
-    "report_sales_by_time": "dim_date",
-}
-
 # The revenue column of each mart, used to reconcile marts with the fact.
 MART_REVENUE = {
     "report_product_quality": "total_revenue",
@@ -81,7 +71,6 @@ def report_sales_by_product(
     fact: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
-    max_rows: int | None = None,
 ) -> DataFrame:
     groups = ["name", "category_name", "pet_category", "brand", "rating", "reviews"]
     agg = _regroup(_products(fact, dims, policy), groups)
@@ -90,7 +79,6 @@ def report_sales_by_product(
         [desc("revenue"), asc("name"), asc("category_name"), asc("pet_category"), asc("brand"),
          asc("rating"), asc("reviews")],
         "revenue_rank",
-        max_rows=max_rows,
     )
     return ranked.select(
         F.col("name").alias("product_name"),
@@ -109,7 +97,6 @@ def report_product_quality(
     fact: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
-    max_rows: int | None = None,
 ) -> DataFrame:
     groups = ["name", "category_name", "brand", "rating", "reviews"]
     agg = _regroup(_products(fact, dims, policy), groups)
@@ -118,7 +105,6 @@ def report_product_quality(
         [desc("rating"), desc("revenue"), asc("name"), asc("category_name"), asc("brand"),
          asc("reviews")],
         "quality_rank",
-        max_rows=max_rows,
     )
     return ranked.select(
         F.col("name").alias("product_name"),
@@ -136,7 +122,6 @@ def report_sales_by_customer(
     fact: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
-    max_rows: int | None = None,
 ) -> DataFrame:
     per_customer = _by_key(fact, "customer_key")
     customer = dims["dim_customer"].select(
@@ -148,7 +133,7 @@ def report_sales_by_customer(
     groups = ["first_name", "last_name", "email", "country", "pet_type"]
     agg = _regroup(joined, groups)
     ranked = dense_number(
-        agg, [desc("revenue")] + [asc(c) for c in groups], "purchase_rank", max_rows=max_rows
+        agg, [desc("revenue")] + [asc(c) for c in groups], "purchase_rank"
     )
     return ranked.select(
         full_name(F.col("first_name"), F.col("last_name")).alias("customer_name"),
@@ -166,7 +151,6 @@ def report_sales_by_time(
     fact: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Monthly revenue with a year-to-date running total.
 
@@ -195,14 +179,13 @@ def report_sales_by_store(
     fact: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
-    max_rows: int | None = None,
 ) -> DataFrame:
     per_store = _by_key(fact, "store_key")
     store = dims["dim_store"].select("store_key", "name", "city", "state", "country")
     groups = ["name", "city", "state", "country"]
     agg = _regroup(lookup_join(per_store, store, ["store_key"], policy), groups)
     ranked = dense_number(
-        agg, [desc("revenue")] + [asc(c) for c in groups], "revenue_rank", max_rows=max_rows
+        agg, [desc("revenue")] + [asc(c) for c in groups], "revenue_rank"
     )
     return ranked.select(
         F.col("name").alias("store_name"),
@@ -220,7 +203,6 @@ def report_sales_by_supplier(
     fact: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Revenue, row-weighted mean product price and distinct products per supplier name,
     supplier country and category sold."""
@@ -242,7 +224,6 @@ def report_sales_by_supplier(
         agg,
         [desc("revenue"), asc("name"), asc("country"), asc("category_name")],
         "revenue_rank",
-        max_rows=max_rows,
     )
     return ranked.select(
         F.col("name").alias("supplier_name"),

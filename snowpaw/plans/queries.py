@@ -14,11 +14,11 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from snowpaw.operators import conform
-from snowpaw.operators.joins import measured_rows
 from snowpaw.operators.numbering import row_ids as number_rows
 from snowpaw.plans import analysis, facts, integrity, sales_rows
 from snowpaw.plans import warehouse as W
 from snowpaw.plans.marts import MART_NAMES, MART_REVENUE
+from snowpaw.plans.profile import source_profile
 from snowpaw.session import scratch_path
 from snowpaw.sources.feeds import FEED_A, FEED_B, read_feeds, table_path
 from snowpaw.sources.tables import TableStore
@@ -58,12 +58,6 @@ def conformed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform.union_sources(feed_a, feed_b)
 
 
-def raw_row_count(spark: SparkSession, source_dir: str) -> int:
-    """Rows of both feeds together: a proven bound on any grouping of the conformed rows."""
-    feed_a, feed_b = read_feeds(spark, source_dir)
-    return measured_rows(feed_a) + measured_rows(feed_b)
-
-
 def _table(name: str):
     def query(spark: SparkSession, source_dir: str) -> DataFrame:
         return warehouse(spark, source_dir).read(name)
@@ -306,18 +300,12 @@ def merge_by_max(spark, source_dir):
 
 def surrogate_keys(spark, source_dir):
     """Dense numbers for every distinct customer natural key."""
-    return sales_rows.surrogate_keys(
-        conformed_rows(spark, source_dir), max_rows=raw_row_count(spark, source_dir)
-    )
+    return sales_rows.surrogate_keys(conformed_rows(spark, source_dir))
 
 
 def row_ids(spark, source_dir):
     """Every conformed row with a dense id."""
-    # Conformed rows are projections of two Parquet scans: stable partitions, numbered in place.
-    return number_rows(
-        conformed_rows(spark, source_dir), "row_id", "bigint",
-        max_rows=raw_row_count(spark, source_dir), stable_partitions=True,
-    )
+    return number_rows(conformed_rows(spark, source_dir), "row_id", "bigint")
 
 
 def group_sum_count(spark, source_dir):
@@ -342,16 +330,12 @@ def group_count_distinct(spark, source_dir):
 
 def rank_by_measure(spark, source_dir):
     """Store countries ranked by raw revenue."""
-    return sales_rows.rank_by_measure(
-        conformed_rows(spark, source_dir), max_rows=raw_row_count(spark, source_dir)
-    )
+    return sales_rows.rank_by_measure(conformed_rows(spark, source_dir))
 
 
 def rank_by_two_measures(spark, source_dir):
     """Products ranked by highest rating, then raw revenue."""
-    return sales_rows.rank_by_two_measures(
-        conformed_rows(spark, source_dir), max_rows=raw_row_count(spark, source_dir)
-    )
+    return sales_rows.rank_by_two_measures(conformed_rows(spark, source_dir))
 
 
 def running_total(spark, source_dir):
@@ -393,3 +377,8 @@ def join_snowflake(spark, source_dir):
         store.read("fact_sales"), store.read("dim_product"), store.read("dim_category")
     )
 
+
+def raw_source_profile(spark, source_dir):
+    """NULL, empty-text and zero counts of every column of both raw feeds."""
+    feed_a, feed_b = read_feeds(spark, source_dir)
+    return source_profile({"sales_feed_a": feed_a, "sales_feed_b": feed_b})

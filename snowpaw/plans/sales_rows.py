@@ -80,15 +80,15 @@ def group_count_distinct(rows: DataFrame, key: str = "supplier_country") -> Data
 
 
 def rank_by_measure(
-    rows: DataFrame, key: str = "store_country", max_rows: int | None = None
+    rows: DataFrame, key: str = "store_country"
 ) -> DataFrame:
     """Groups ranked 1..N by exact revenue, descending, ties by the key."""
     agg = rows.groupBy(key).agg(exact_sum(F.col("sale_total_price")).alias("revenue"))
-    ranked = dense_number(agg, [desc("revenue"), asc(key)], "revenue_rank", max_rows=max_rows)
+    ranked = dense_number(agg, [desc("revenue"), asc(key)], "revenue_rank")
     return ranked.select(key, as_double(F.col("revenue")).alias("revenue"), "revenue_rank")
 
 
-def rank_by_two_measures(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+def rank_by_two_measures(rows: DataFrame) -> DataFrame:
     """Products ranked by highest rating, then revenue (both descending), then name, brand."""
     agg = rows.groupBy("product_name", "product_brand").agg(
         F.max("product_rating").alias("rating"),
@@ -98,7 +98,6 @@ def rank_by_two_measures(rows: DataFrame, max_rows: int | None = None) -> DataFr
         agg,
         [desc("rating"), desc("revenue"), asc("product_name"), asc("product_brand")],
         "quality_rank",
-        max_rows=max_rows,
     )
     return ranked.select(
         "product_name", "product_brand", "rating", as_double(F.col("revenue")).alias("revenue"),
@@ -136,7 +135,7 @@ def parse_sale_dates(rows: DataFrame) -> DataFrame:
     return texts.select("sale_date", parse_sale_date(F.col("sale_date")).alias("full_date"))
 
 
-def surrogate_keys(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
+def surrogate_keys(rows: DataFrame) -> DataFrame:
     """Dense numbers for every distinct customer natural key, NULL parts included."""
     keys = rows.select(
         F.col("customer_first_name").alias("first_name"),
@@ -148,7 +147,6 @@ def surrogate_keys(rows: DataFrame, max_rows: int | None = None) -> DataFrame:
         [asc("email"), asc("first_name"), asc("last_name")],
         "customer_number",
         "bigint",
-        max_rows=max_rows,
     )
     return numbered.select("customer_number", "first_name", "last_name", "email")
 

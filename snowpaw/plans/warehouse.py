@@ -13,10 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 
 from snowpaw.operators.conform import union_sources
-from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, measured_rows
+from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy
 from snowpaw.plans import dimensions as D
 from snowpaw.plans.facts import build_fact_sales
-from snowpaw.plans.marts import BUILDERS, MART_BOUND, MART_NAMES
+from snowpaw.plans.marts import BUILDERS, MART_NAMES
 from snowpaw.sources.tables import TableStore
 
 SNOWFLAKE_NAMES = (
@@ -58,15 +58,13 @@ def build_snowflake(
 ) -> DataFrame:
     """Build and store the eight dimensions, then the fact; return the nine table sizes.
 
-    An unparseable sale_date fails ``dim_date``, the first table written.
+    An unparseable sale_date fails the build.
     """
     conformed = union_sources(feed_a, feed_b)
-    # Every dimension and the fact have at most as many rows as the raw feeds together.
-    raw_rows = measured_rows(feed_a) + measured_rows(feed_b)
 
     def keyed(spec: D.DimensionSpec, parent: DataFrame | None) -> Callable[[], DataFrame]:
         return lambda: store.replace(
-            spec.name, D.build_dimension(conformed, spec, parent, policy, max_rows=raw_rows)
+            spec.name, D.build_dimension(conformed, spec, parent, policy)
         )
 
     # First the calendar and every dimension without a parent, side by side; then the two
@@ -79,7 +77,7 @@ def build_snowflake(
             {s.name: keyed(s, dims[s.parent.table]) for s in D.KEYED_DIMENSIONS if s.parent}
         )
     )
-    store.replace("fact_sales", build_fact_sales(conformed, dims, policy, max_rows=raw_rows))
+    store.replace("fact_sales", build_fact_sales(conformed, dims, policy))
     return store.sizes(SNOWFLAKE_NAMES)
 
 
@@ -97,9 +95,7 @@ def build_report_marts(
 
     def mart(name: str) -> Callable[[], DataFrame]:
         def build() -> DataFrame:
-            # A mart row needs a fact row and a row of its bounding table.
-            bound = min(measured_rows(fact), measured_rows(tables[MART_BOUND[name]]))
-            return store.replace(name, BUILDERS[name](fact, tables, policy, max_rows=bound))
+            return store.replace(name, BUILDERS[name](fact, tables, policy))
 
         return build
 

@@ -1,9 +1,7 @@
 """A nine-row case worked out by hand: NULL keys, merged attributes that name no pet, padded and
 unpadded dates, a NULL date, a NULL price and the rating bands.
 
-Run three times: on the small-input path (single-task numbering, broadcast lookups), with
-distributed numbering and broadcast lookups (the fact numbered in place), and with distributed
-numbering and salted shuffle joins (the fact checkpointed before numbering).
+Run twice: with broadcast lookups, and with salted shuffle joins.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from decimal import Decimal
 
 import pytest
 
-from snowpaw.operators import numbering
 from snowpaw.operators.joins import JoinPolicy
 from snowpaw.plans import analysis
 from snowpaw.plans import warehouse as W
@@ -77,20 +74,13 @@ def _feeds(spark):
     return spark.createDataFrame(a, NULLABLE_SCHEMA), spark.createDataFrame(b, DEFAULTED_SCHEMA)
 
 
-@pytest.fixture(scope="module", params=["small", "large-broadcast", "large-salted"])
+@pytest.fixture(scope="module", params=["broadcast", "salted"])
 def built(spark, request):
     policy = JoinPolicy()
-    single_task = numbering.SINGLE_TASK_ROWS
-    if request.param.startswith("large"):
-        numbering.SINGLE_TASK_ROWS = 0
-    if request.param == "large-salted":
+    if request.param == "salted":
         policy = JoinPolicy(broadcast_bytes=0, salt_buckets=4, hot_share=0.5)
-    try:
-        store = TableStore(spark, tempfile.mkdtemp(prefix="hand-", dir="/tmp"))
-        feed_a, feed_b = _feeds(spark)
-        W.refresh_warehouse(store, feed_a, feed_b, policy)
-    finally:
-        numbering.SINGLE_TASK_ROWS = single_task
+    store = TableStore(spark, tempfile.mkdtemp(prefix="hand-", dir="/tmp"))
+    W.refresh_warehouse(store, *_feeds(spark), policy)
     return store
 
 

@@ -27,14 +27,6 @@ def test_distributed_matches_window(spark):
     assert got.count() == df.count()
 
 
-def test_single_task_path_matches(spark):
-    df = _skewed(spark, n=800)
-    order = [asc("key"), asc("id")]
-    small = dense_number(df, order, "n", max_rows=800)
-    large = dense_number(df, order, "n")
-    assert small.exceptAll(large.select(*small.columns)).count() == 0
-
-
 def test_row_ids_dense_and_unique(spark):
     df = _skewed(spark).union(_skewed(spark))  # every row twice
     ids = row_ids(df, "rid")
@@ -48,16 +40,3 @@ def test_empty_input(spark):
     df = _skewed(spark).where("id < 0")
     assert dense_number(df, [asc("id")], "n").count() == 0
     assert row_ids(df, "n").count() == 0
-
-
-def test_row_ids_in_place_over_a_file_scan(spark, tmp_path):
-    path = str(tmp_path / "scan")
-    _skewed(spark).write.parquet(path)
-    scan = spark.read.parquet(path).where("key IS NOT NULL")
-    ids = row_ids(scan, "rid", stable_partitions=True)
-    n = scan.count()
-    stats = ids.agg(F.min("rid"), F.max("rid"), F.count_distinct("rid")).first()
-    assert tuple(stats) == (1, n, n)
-    # A second evaluation gives every row the same id.
-    again = ids.collect()
-    assert sorted(ids.collect()) == sorted(again)

@@ -38,7 +38,7 @@ def test_fact_plan(spark, sf001, tables):
 
 @pytest.mark.parametrize("name", sorted(BUILDERS))
 def test_mart_plans_have_no_python(spark, tables, name):
-    plan = plan_of(BUILDERS[name](tables["fact_sales"], tables, max_rows=10))
+    plan = plan_of(BUILDERS[name](tables["fact_sales"], tables))
     assert not any(node in plan for node in PYTHON_NODES)
 
 
