@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowpaw.llm.token_ids import chunk_ids
+from snowpaw.llm.token_ids import ChunkIds
 
 CAPACITY = 2048
 WINDOW = 4096  # remainders that wait together
@@ -128,7 +128,7 @@ def _pack(tokenizer: str, capacity: int, end_id: int, window: int):
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_ids(tokenizer)
+        encoder = ChunkIds(tokenizer)
         end = end_id.to_bytes(4, "little")
         packer = _Packer(capacity, TaskContext.get().partitionId() << 33)
         kind = None

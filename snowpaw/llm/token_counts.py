@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # into the white space after it, so texts can be cut there.  Characters that only some libraries
 # take for white space don't end a chunk.
 CHUNK = re.compile(r"\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
-CACHED_CHUNKS = 1 << 20
+CACHED_CHUNKS = 1 << 19
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -49,18 +49,24 @@ def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     return n - merges
 
 
+@lru_cache(1)
+def _vocabulary(path: str):
+    """Ranks of the merges, the library's own splitter, and a pattern of the special tokens."""
+    from tokenizers import Tokenizer
+
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
+    special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
+    return {pair: rank for rank, pair in enumerate(pairs)}, Tokenizer.from_file(path).pre_tokenizer, special
+
+
 class ChunkCounts(dict):
     """Token count of each chunk met so far; forgets all when it holds ``CACHED_CHUNKS``."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        with open(path, encoding="utf-8") as f:
-            spec = json.load(f)
-        pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
-        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
-        self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
-        self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
+        self.ranks, splitter, self.special = _vocabulary(path)
+        self.split = splitter.pre_tokenize_str
 
     def __missing__(self, chunk: str) -> int:
         if len(self) >= CACHED_CHUNKS:
@@ -74,14 +80,9 @@ class ChunkCounts(dict):
         return count
 
 
-@lru_cache(1)
-def _counts(path: str) -> ChunkCounts:
-    return ChunkCounts(path)
-
-
 def _count(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = _counts(path)
+        counts = ChunkCounts(path)
         for batch in batches:
             sizes, tokens = [], []
             for text in batch.column(1):

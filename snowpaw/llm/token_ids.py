@@ -1,7 +1,7 @@
 """Token ids of texts as little-endian 32-bit integers, by the tokenizers library.
 
 The library takes several microseconds for each word, and texts repeat their words, so each
-distinct chunk of text is encoded once for each Python worker.
+distinct chunk of text is encoded once for each task.
 """
 
 from __future__ import annotations
@@ -11,13 +11,18 @@ from functools import lru_cache
 from snowpaw.llm.token_counts import CACHED_CHUNKS, CHUNK
 
 
+@lru_cache(1)
+def _tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class ChunkIds(dict):
     """Ids of each chunk met so far, as bytes; forgets all when it holds ``CACHED_CHUNKS``."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _tokenizer(path)
         self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -34,9 +39,3 @@ class ChunkIds(dict):
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, CHUNK.findall(text or "")))
-
-
-@lru_cache(1)
-def chunk_ids(path: str) -> ChunkIds:
-    """The worker's own encoder, kept between tasks."""
-    return ChunkIds(path)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snowpaw.llm.token_ids import chunk_ids
+from snowpaw.llm.token_ids import ChunkIds
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -29,7 +29,7 @@ ROWS = 256
 
 def _encode(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_ids(path)
+        encoder = ChunkIds(path)
         end = end_id.to_bytes(4, "little")
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS):
