@@ -78,17 +78,20 @@ def stream_state(arrivals: str, schema, spark, files_per_batch: int = 1000) -> D
 def _found(stored: DataFrame, id_col: str, text_col: str, digest, files_per_batch: int) -> DataFrame:
     """(own, keep, copies, digest) for every row; own and keep are (doc, file, row)."""
     spark = stored.sparkSession
-    text = normalised(F.col(text_col))
-    rows = stored.select(F.col(id_col).alias("doc"), F.col("__file").alias("file"), F.col("__row").alias("row"), text.alias("text"))
+    rows = stored.select(F.col(id_col).alias("doc"), F.col("__file").alias("file"), F.col("__row").alias("row"), F.col(text_col).alias("text"))
+    text = normalised(F.col("text"))
     path = scratch_path(spark, "dedup-arrivals")
-    rows.select("doc", "file", "row", digest(F.col("text")).alias("digest")).write.parquet(path)
+    rows.select("doc", "file", "row", digest(text).alias("digest")).write.parquet(path)
     arrivals = spark.read.parquet(path)
     state = stream_state(path, arrivals.schema, spark, files_per_batch).checkpoint()
 
-    # Full bytes of everything that hit the state.  Equal texts meet in the map tasks already.
+    # Full bytes of everything that hit the state.  The list of places is all that is needed to
+    # fetch them, and small enough to go to the texts unless there are many millions of copies.
+    # Equal texts meet in the map tasks already.
     path = scratch_path(spark, "dedup-hits")
-    arrivals.join(state.where("copies > 1").select("digest"), "digest").write.parquet(path)
-    hits = rows.join(spark.read.parquet(path).drop("doc"), ["file", "row"])
+    arrivals.join(state.where("copies > 1").select("digest"), "digest").select("file", "row").write.parquet(path)
+    hits = rows.join(spark.read.parquet(path), ["file", "row"]).select(
+        "doc", "file", "row", text.alias("text"), digest(text).alias("digest"))
     texts = hits.groupBy("digest", "text").agg(F.count(F.lit(1)).alias("copies"))
     clashes = texts.groupBy("digest").count().where("count > 1").select("digest").checkpoint()
 
