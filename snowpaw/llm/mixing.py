@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowpaw.llm.running import running_total
+from snowpaw.session import scratch_path
 
 BLOCK_BYTES = 1 << 16
 MAX_SOURCES = 1000
@@ -118,5 +119,7 @@ def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None =
 
     Rows that repeat an id stand together; rows of a null id come first.
     """
-    order = mix_sources(docs, weights, id_col=id_col, **options).groupBy(id_col).agg(F.min("position").alias("__position"))
+    path = scratch_path(docs.sparkSession, "mixed-order")
+    mix_sources(docs, weights, id_col=id_col, **options).groupBy(id_col).agg(F.min("position").alias("__position")).write.parquet(path)
+    order = docs.sparkSession.read.parquet(path)  # files tell Spark its size, and so how to join it
     return docs.join(order, id_col, "left").repartitionByRange("__position").sortWithinPartitions("__position").select(*[docs[c] for c in docs.columns])
