@@ -24,6 +24,15 @@ def parse_sale_date(text: Column) -> Column:
     )
 
 
+def sale_date_texts(day: Column) -> Column:
+    """Every text that :func:`parse_sale_date` reads as this day: with and without leading zeros."""
+    month, dom = F.month(day).cast("string"), F.dayofmonth(day).cast("string")
+    year = F.lpad(F.year(day).cast("string"), 4, "0")
+    return F.array_distinct(F.array(*[
+        F.concat_ws("/", m, d, year) for m in (month, F.lpad(month, 2, "0")) for d in (dom, F.lpad(dom, 2, "0"))
+    ]))
+
+
 def date_key(day: Column) -> Column:
     """The date as the integer yyyymmdd."""
     return (F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)).cast("int")

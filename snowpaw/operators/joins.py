@@ -7,25 +7,31 @@ row of a hot key to one task.  Two strategies avoid that:
 * **broadcast**, only when the lookup side has been *measured* (its row count and the exact
   bytes of its text columns, from one aggregate) and fits under the session's
   ``spark.sql.autoBroadcastJoinThreshold``;
-* otherwise a **salted shuffle join**: keys that hold more than a fair share of the large side
-  (found with a map-side-combined count, so the list is bounded by the partition count) are
-  spread over ``salt_buckets`` sub-keys on the large side and replicated on the lookup side.
+* otherwise a **salted shuffle join**: each key that holds more than a fair share of a partition
+  is spread over as many sub-keys as it holds fair shares, and replicated on the lookup side.
 
-All joins are inner equi-joins with plain ``=``: a NULL key part matches nothing, and Catalyst
-filters such rows out before any shuffle.
+Rows that hold each key once need neither: they take a plain join.
+
+All joins are equi-joins with plain ``=``: a NULL key part matches nothing, and Catalyst filters
+such rows out of inner joins before any shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snowpaw.operators.merge import ROW_COUNT
+from snowpaw.session import checkpoint_root
+
 _SALT = "__snowpaw_salt"
-_HOT = "__snowpaw_hot"
+_SALTS = "__snowpaw_salts"
 
 # In-memory bytes per row and per value, on top of the measured text bytes.
 _ROW_BYTES = 16
@@ -37,12 +43,12 @@ class JoinPolicy:
     """Limits for choosing a join strategy.
 
     ``broadcast_bytes`` None means: use the session's ``spark.sql.autoBroadcastJoinThreshold``.
-    ``hot_share``: a key holding more than this share of a partition's fair load is salted.
+    ``hot_share``: a key holding more than this share of a partition's fair load is salted, into
+    parts of that size.
     """
 
     broadcast_bytes: int | None = None
     broadcast_rows: int = 5_000_000
-    salt_buckets: int = 64
     hot_share: float = 1.0
 
 
@@ -61,38 +67,16 @@ def _broadcast_limit(df: DataFrame, policy: JoinPolicy) -> int:
     return int(raw)
 
 
-_MEASURED: dict[tuple, tuple[int, int]] = {}
-
-
-def forget_measurements() -> None:
-    """Drop every remembered size."""
-    _MEASURED.clear()
-
-
 def measured_size(df: DataFrame) -> tuple[int, int]:
-    """(rows, bytes) of a DataFrame from one aggregate, remembered per plan and input files.
+    """(rows, bytes) of a DataFrame from one aggregate.
 
-    Bytes are the exact UTF-8 length of every text value plus a fixed width for every other
-    value and row.  A table written again gets new files, so its size is measured again.
+    Bytes are the exact UTF-8 length of every text value plus a fixed width for every value and
+    row.
     """
-    files = hash(tuple(sorted(df.inputFiles())))
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), files)
-    if key not in _MEASURED:
-        text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-        fixed = len(df.schema.fields) - len(text)
-        text_bytes = [F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)) for c in text]
-        row = df.agg(
-            F.count(F.lit(1)).alias("rows"),
-            sum(text_bytes, F.lit(0)).cast("long").alias("text_bytes"),
-        ).first()
-        rows = row["rows"]
-        _MEASURED[key] = (rows, rows * (_ROW_BYTES + _VALUE_BYTES * (fixed + len(text))) + row["text_bytes"])
-    return _MEASURED[key]
-
-
-def measured_rows(df: DataFrame) -> int:
-    """Row count of a DataFrame (see :func:`measured_size`)."""
-    return measured_size(df)[0]
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    text_bytes = [F.coalesce(F.sum(F.octet_length(F.col(c))), F.lit(0)) for c in text]
+    rows, size = df.agg(F.count(F.lit(1)), sum(text_bytes, F.lit(0)).cast("long")).first()
+    return rows, rows * (_ROW_BYTES + _VALUE_BYTES * len(df.columns)) + size
 
 
 def fits_broadcast(small: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> bool:
@@ -108,68 +92,46 @@ def fits_broadcast(small: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> boo
     return rows <= policy.broadcast_rows and size <= limit
 
 
-def hot_keys(large: DataFrame, keys: Sequence[str], policy: JoinPolicy) -> DataFrame:
-    """Keys of ``large`` holding more rows than a fair share of one shuffle partition.
+def key_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows per key, NULLs left out; combined on the map side, so a hot key costs little."""
+    known = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    return rows.where(known).groupBy(*keys).agg(F.count(F.lit(1)).alias(ROW_COUNT))
+
 
-    Counting uses map-side partial aggregation, so even a key holding a third of all rows adds
-    one row per map task.  At most ``partitions / hot_share`` keys can pass the bar, so the
-    list is small by construction; it is fetched and turned into a literal table, which also
-    keeps the large side's plan from being repeated inside the join that uses the list.
+def hot_keys(counts: DataFrame, keys: Sequence[str], policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Keys holding more rows than a fair share of one shuffle partition, with their salts.
+
+    ``counts`` has one row for each key, with its ``row_count``.  At most ``partitions /
+    hot_share`` keys can pass the bar, so the list is small by construction; it is fetched and
+    turned into a literal table, which keeps the plan of ``counts`` out of the join.
     """
-    spark = large.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    counts = large.where(_all_not_null(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n")).first()[0] or 0
-    bar = total * policy.hot_share / max(partitions, 1)
-    hot = counts.where(F.col("__n") > F.lit(bar)).select(*keys)
-    limit = int(max(partitions, 1) / policy.hot_share) + 1
-    found = hot.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise RuntimeError(f"more than {limit} hot keys; the bar is inconsistent")
-    return spark.createDataFrame(found, hot.schema)
-
-
-def _all_not_null(keys: Sequence[str]):
-    cond = F.col(keys[0]).isNotNull()
-    for k in keys[1:]:
-        cond = cond & F.col(k).isNotNull()
-    return cond
+    spark = counts.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+    total = counts.agg(F.sum(ROW_COUNT)).first()[0] or 0
+    bar = max(total * policy.hot_share / partitions, 1.0)
+    hot = counts.where(F.col(ROW_COUNT) > F.lit(bar)).select(
+        *keys, F.ceil(F.col(ROW_COUNT) / F.lit(bar)).cast("int").alias(_SALTS)
+    )
+    return spark.createDataFrame(hot.collect(), hot.schema)
 
 
 def salted_join(
-    large: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    policy: JoinPolicy = DEFAULT_POLICY,
-    how: str = "inner",
-    hot: DataFrame | None = None,
+    large: DataFrame, small: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """Equi-join (inner or left) that spreads hot keys of ``large`` over ``salt_buckets`` tasks.
+    """Equi-join (inner or left) that spreads the hot keys of ``large`` over many tasks.
 
     Every salt value of a hot key has one replica of its lookup row, so each large row still
-    meets its lookup row exactly once, whichever salt it draws.  ``hot`` may be given when the
-    hot keys were found earlier (for example on the rows before a chain of joins); salting a
-    key that is no longer hot costs only replicas.
+    meets its lookup row exactly once, whichever salt it draws.  Salting a key that is not hot
+    any more, as an earlier join dropped its rows, costs only replicas.
     """
     keys = list(keys)
-    hot = (hot if hot is not None else hot_keys(large, keys, policy)).withColumn(_HOT, F.lit(True))
-    buckets = policy.salt_buckets
+    salts = F.coalesce(F.col(_SALTS), F.lit(1))
     # The hot-key list is bounded by the shuffle partition count, so it is broadcast.
-    big = large.join(F.broadcast(hot), keys, "left").withColumn(
-        _SALT,
-        F.when(
-            F.col(_HOT),
-            F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets)),
-        ).otherwise(F.lit(0)),
-    ).drop(_HOT)
+    drawn = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), salts)
+    big = large.join(F.broadcast(hot), keys, "left").withColumn(_SALT, drawn.cast("int")).drop(_SALTS)
     lookup = small.join(F.broadcast(hot), keys, "left").withColumn(
-        _SALT,
-        F.explode(
-            F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    ).drop(_HOT)
+        _SALT, F.explode(F.sequence(F.lit(0), salts - 1))
+    ).drop(_SALTS)
     return big.join(lookup, keys + [_SALT], how).drop(_SALT)
 
 
@@ -178,18 +140,22 @@ def lookup_join(
     small: DataFrame,
     keys: Sequence[str],
     policy: JoinPolicy = DEFAULT_POLICY,
-    small_fits: bool | None = None,
     how: str = "inner",
-    hot_source: DataFrame | None = None,
+    counts: DataFrame | None = None,
+    derived: bool = False,
 ) -> DataFrame:
     """Equi-join of a large table to a lookup table on ``keys`` (plain equality).
 
     ``how`` is ``inner`` or ``left``; the lookup side must be unique on ``keys``.  Broadcasts
-    the lookup side only after measuring it; otherwise salts hot keys, found on ``hot_source``
-    when given (rows holding the same key columns before earlier joins), else on ``large``.
+    the lookup side only after measuring it; otherwise salts hot keys.  These come from ``counts``
+    (``row_count`` per key) when given, else from counting ``large``.  ``derived`` says that
+    ``large`` is costly to compute: it is then stored before it is counted.
     """
-    fits = fits_broadcast(small, policy) if small_fits is None else small_fits
-    if fits:
+    if fits_broadcast(small, policy):
         return large.join(F.broadcast(small), list(keys), how)
-    hot = hot_keys(hot_source, keys, policy) if hot_source is not None else None
-    return salted_join(large, small, keys, policy, how, hot)
+    if counts is None:
+        if derived:
+            checkpoint_root(large.sparkSession)
+            large = large.checkpoint()
+        counts = key_counts(large, keys)
+    return salted_join(large, small, keys, hot_keys(counts, keys, policy), how)

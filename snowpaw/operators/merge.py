@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROW_COUNT = "row_count"
+
 
 def distinct_members(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Distinct tuples of the given source columns, renamed (output name -> source column)."""
@@ -16,29 +18,23 @@ def distinct_members(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def merge_by_max(
     rows: DataFrame, keys: Mapping[str, str], attributes: Mapping[str, str]
 ) -> DataFrame:
-    """One row per natural key; each attribute is the group's maximum taken on its own.
+    """One row per natural key: each attribute's own maximum, and ``row_count``, the key's rows.
 
     ``keys`` and ``attributes`` map output names to source columns.  NULL key parts group
     together like a value.  Numbers ignore NULL; strings compare by code point (binary
     collation), so a merged row may match no input row.
 
-    ``max`` over strings plans as a sort-based aggregate, which would sort every sale row on
-    the map side.  Sales repeat the same entity record many times, so the distinct records are
-    taken first with a hash aggregate (map-side combined, so a key repeated in a third of all
-    rows reaches its reducer as a few rows per task); only those few rows are then sorted and
-    merged.  The hash partitioning on the key between the two steps is the distribution the
-    merge needs anyway, and it keeps the optimizer from folding the distinct away (``max``
-    ignores duplicates, so it would otherwise drop the distinct as redundant).
+    Equal records are counted first, by a hash aggregate that spreads a key's differing records
+    over all tasks.  Each task then takes its own maxima per key, and only those meet by key, so
+    a key with a third of all rows reaches its last task as one row for each earlier task.
     """
-    records = (
-        rows.select(
-            *[F.col(src).alias(dst) for dst, src in keys.items()],
-            *[F.col(src).alias(f"__{dst}") for dst, src in attributes.items()],
-        )
-        .distinct()
-        .repartition(*keys)
-    )
-    return records.groupBy(*keys).agg(
-        *[F.max(F.col(f"__{dst}")).alias(dst) for dst in attributes]
+    records = rows.groupBy(
+        *[F.col(src).alias(dst) for dst, src in keys.items()],
+        *[F.col(src).alias(f"__{dst}") for dst, src in attributes.items()],
+    ).agg(F.count(F.lit(1)).alias(ROW_COUNT))
+    merged = records.groupBy(*keys).agg(
+        *[F.max(f"__{dst}").alias(dst) for dst in attributes], F.sum(ROW_COUNT).alias(ROW_COUNT)
     )
-
+    # Always true.  It keeps the counts in the plan when a caller drops them: without them the
+    # optimizer would fold both steps into one, which sorts every row.
+    return merged.where(F.col(ROW_COUNT) > 0)

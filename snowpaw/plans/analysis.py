@@ -178,22 +178,26 @@ def band_values(
 
 
 def customer_pet_preview(dim_customer: DataFrame, dim_pet: DataFrame, k: int = 10) -> DataFrame:
-    """Any k customers with their pet's type and breed (a sample, not a ranking)."""
+    """Any k customers with their pet's type and breed (a sample, not a ranking).
+
+    Every stored customer has a pet, so k customers give k rows.
+    """
     return (
-        dim_customer.join(dim_pet, "pet_key", "inner")
+        dim_customer.limit(k).join(dim_pet, "pet_key", "inner")
         .select("first_name", "last_name", "country", "pet_type", "pet_breed")
-        .limit(k)
     )
 
 
 def product_category_preview(
     dim_product: DataFrame, dim_category: DataFrame, k: int = 10
 ) -> DataFrame:
-    """Any k products with their category pair (a sample, not a ranking)."""
+    """Any k products with their category pair (a sample, not a ranking).
+
+    Every stored product has a category, so k products give k rows.
+    """
     return (
-        dim_product.join(dim_category, "category_key", "inner")
+        dim_product.limit(k).join(dim_category, "category_key", "inner")
         .select("name", "brand", "category_name", "pet_category")
-        .limit(k)
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from snowpaw.functions.dates import calendar_columns, parse_sale_date
 from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
-from snowpaw.operators.merge import distinct_members, merge_by_max
+from snowpaw.operators.merge import ROW_COUNT, distinct_members, merge_by_max
 from snowpaw.operators.numbering import asc, dense_number
 
 
@@ -189,25 +189,39 @@ def attach_parent(
     """Swap the merged second-level tuple for the parent's key; unmatched members drop out."""
     assert spec.parent is not None
     lookup = parent.select(spec.parent.key, *spec.parent.columns)
-    return lookup_join(merged, lookup, list(spec.parent.columns), policy).drop(
+    return lookup_join(merged, lookup, list(spec.parent.columns), policy, derived=True).drop(
         *spec.parent.columns
     )
 
 
-def build_dimension(
+def numbered_members(
     conformed: DataFrame,
     spec: DimensionSpec,
     parent: DataFrame | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Build one keyed dimension from conformed sale rows."""
+    """A keyed dimension's members with their keys; merged ones also with their ``row_count``."""
     rows = members(conformed, spec)
     if spec.parent is not None:
         if parent is None:
             raise ValueError(f"{spec.name} needs its parent {spec.parent.table}")
         rows = attach_parent(rows, spec, parent, policy)
-    numbered = dense_number(rows, [asc(c) for c in spec.order], spec.key)
-    return numbered.select(spec.key, *spec.output)
+    return dense_number(rows, [asc(c) for c in spec.order], spec.key)
+
+
+def natural_counts(numbered: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Sale rows of each natural key, under the names that the key has in conformed rows."""
+    return numbered.select(*[F.col(out).alias(src) for out, src in spec.natural.items()], ROW_COUNT)
+
+
+def build_dimension(
+    conformed: DataFrame,
+    spec: DimensionSpec,
+    parent: DataFrame | None = None,
+    policy: JoinPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Build one keyed dimension from conformed sale rows."""
+    return numbered_members(conformed, spec, parent, policy).select(spec.key, *spec.output)
 
 
 def build_dim_date(conformed: DataFrame) -> DataFrame:

@@ -238,6 +238,9 @@ _BLOCKS = (
 )
 
 
+WAREHOUSE_TABLES = ("fact_sales", *[name for name, _ in _BLOCKS if name.startswith(("dim_", "report_"))])
+
+
 def with_blocks(body: str) -> str:
     """A complete statement: every building block as a WITH clause, then ``body``."""
     ctes = ",\n".join(f"{name} AS ({sql})" for name, sql in _BLOCKS)
@@ -381,6 +384,51 @@ ANALYSIS = {
               GROUP BY 1, 2)""",
 }
 
+ANALYSIS |= {
+    "rating_sales_correlation": """SELECT product_category, product_count,
+        CASE WHEN isfinite(a) THEN a END AS rating_units_corr,
+        CASE WHEN isfinite(b) THEN b END AS rating_revenue_corr
+        FROM (SELECT product_category, count(*) AS product_count, corr(product_rating, total_sales_volume) AS a,
+                     corr(product_rating, CAST(total_revenue AS DOUBLE)) AS b
+              FROM report_product_quality GROUP BY ROLLUP (product_category))""",
+    "customer_cohorts": """SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+        cohort_size, count(DISTINCT customer_key) AS active_customers,
+        count(DISTINCT customer_key) / cohort_size AS retention, sum(CAST(total_price AS DECIMAL(38,6))) AS revenue
+        FROM (SELECT f.*, CAST(date_trunc('month', d.full_date) AS DATE) AS month
+              FROM fact_rows f JOIN dim_date d USING (date_key))
+        JOIN (SELECT customer_key, cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+              FROM (SELECT customer_key, CAST(date_trunc('month', min(d.full_date)) AS DATE) AS cohort_month
+                    FROM fact_rows f JOIN dim_date d USING (date_key) GROUP BY customer_key)) USING (customer_key)
+        GROUP BY cohort_month, month, cohort_size""",
+    "customer_address_history": f"""SELECT first_name, last_name, email, country, postal_code, day AS valid_from,
+        CAST(lead(day) OVER c - INTERVAL 1 DAY AS DATE) AS valid_to
+        FROM (SELECT *, lag(country) OVER c AS old_country, lag(postal_code) OVER c AS old_code
+              FROM (SELECT first_name, last_name, email, day,
+                           coalesce(last_value(nullif(country, '') IGNORE NULLS) OVER c, '') AS country,
+                           coalesce(last_value(nullif(postal_code, '') IGNORE NULLS) OVER c, '') AS postal_code
+                    FROM (SELECT customer_first_name AS first_name, customer_last_name AS last_name,
+                                 customer_email AS email, {_PARSE} AS day, max(customer_country) AS country,
+                                 max(customer_postal_code) AS postal_code
+                          FROM conformed WHERE sale_date IS NOT NULL AND customer_first_name IS NOT NULL
+                            AND customer_last_name IS NOT NULL AND customer_email IS NOT NULL GROUP BY 1, 2, 3, 4)
+                    WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY day))
+              WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY day))
+        WHERE old_country IS NULL OR old_country != country OR old_code != postal_code
+        WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY day)""",
+    "bought_together": """SELECT p.name AS product_name, p.brand AS product_brand, CAST(r AS INTEGER) AS partner_rank,
+        partner_name, partner_brand, n AS baskets_together,
+        CAST(n AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT customer_key, date_key FROM fact_rows))
+          / (SELECT count(DISTINCT (customer_key, date_key)) FROM fact_rows f WHERE f.product_key = t.a)
+          / (SELECT count(DISTINCT (customer_key, date_key)) FROM fact_rows f WHERE f.product_key = t.b) AS lift
+        FROM (SELECT a, b, n, q.name AS partner_name, q.brand AS partner_brand,
+                     row_number() OVER (PARTITION BY a ORDER BY n DESC, q.name, q.brand) AS r
+              FROM (SELECT x.product_key AS a, y.product_key AS b, count(DISTINCT (x.customer_key, x.date_key)) AS n
+                    FROM fact_rows x JOIN fact_rows y ON x.customer_key = y.customer_key AND x.date_key = y.date_key
+                      AND x.product_key != y.product_key GROUP BY 1, 2)
+              JOIN dim_product q ON q.product_key = b) t
+        JOIN dim_product p ON p.product_key = t.a WHERE r <= 5""",
+}
+
 # The nullable feed with its defaults applied, all 50 columns.
 FILL_DEFAULTS = "SELECT " + ", ".join(
     f"COALESCE({n}, '') AS {n}" if (n in TEXT_NAMES and n not in KEEP_NULL_TEXT)
@@ -433,6 +481,9 @@ def statements() -> dict[str, str]:
     out["fill_defaults"] = FILL_DEFAULTS
     out["dimension_integrity"] = with_blocks(_integrity())
     out["raw_append"] = "SELECT * FROM sales_feed_a UNION ALL SELECT * FROM sales_feed_a"
+    out["catalog_tables"] = with_blocks(" UNION ALL ".join(
+        f"SELECT '{name}' AS name, count(*) AS total_rows FROM {'fact_rows' if name == 'fact_sales' else name}"
+        for name in WAREHOUSE_TABLES) + " ORDER BY name")
     out["table_replace"] = with_blocks("SELECT * FROM report_sales_by_store")
     out["cast_types"] = (
         "SELECT id, CAST(product_price AS DOUBLE) AS product_price, "

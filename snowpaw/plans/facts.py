@@ -12,8 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowpaw.functions.dates import parse_sale_date
-from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
+from snowpaw.functions.dates import sale_date_texts
+from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, key_counts, lookup_join
 from snowpaw.operators.numbering import row_ids
 from snowpaw.plans.dimensions import CUSTOMER, PRODUCT, SELLER, STORE, SUPPLIER, DimensionSpec
 
@@ -44,17 +44,13 @@ def _natural_lookup(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     return dim.select(*[F.col(out).alias(src) for out, src in spec.natural.items()], spec.key)
 
 
-def date_lookup(conformed: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Map each distinct sale_date text to the key of the calendar day it names.
+def date_lookup(dim_date: DataFrame) -> DataFrame:
+    """Each way to write a calendar day as a sale date, with the day's key.
 
-    Joining sale rows on the text (a few thousand distinct values) gives the same rows as
-    joining on the parsed date, without parsing every sale row.
+    Joining sale rows on the text gives the same rows as joining on the parsed date, without
+    parsing any.  A day has four spellings at most.
     """
-    texts = conformed.select("sale_date").distinct().where(F.col("sale_date").isNotNull())
-    parsed = texts.select("sale_date", parse_sale_date(F.col("sale_date")).alias("full_date"))
-    return parsed.join(dim_date.select("full_date", "date_key"), "full_date", "inner").select(
-        "sale_date", "date_key"
-    )
+    return dim_date.select(F.explode(sale_date_texts(F.col("full_date"))).alias("sale_date"), "date_key")
 
 
 def join_key_lookup(
@@ -63,17 +59,22 @@ def join_key_lookup(
     policy: JoinPolicy = DEFAULT_POLICY,
     how: str = "inner",
     keep: tuple[str, ...] = ("sale_date", "sale_quantity", "sale_total_price"),
+    counts: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Resolve each sale row's five natural keys to surrogate keys (no date match)."""
+    """Resolve each sale row's five natural keys to surrogate keys (no date match).
+
+    ``counts`` may give, by dimension, the sale rows of each natural key.  Where a dimension is too
+    large to broadcast, this saves counting the sale rows to find its hot keys.
+    """
     natural_cols = [c for _, spec in LOOKUPS for c in spec.natural.values()]
-    source = conformed.select(*natural_cols, *keep)
-    rows = source
+    rows = conformed.select(*natural_cols, *keep)
     for _, spec in LOOKUPS:
-        # Hot keys are counted on the sale rows before the chain, not on the joins so far.
+        keys = list(spec.natural.values())
+        # Counted on the sale rows before the chain, not on the joins so far.
+        known = (counts or {}).get(spec.name, key_counts(conformed, keys))
         rows = lookup_join(
-            rows, _natural_lookup(dims[spec.name], spec), list(spec.natural.values()), policy,
-            how=how, hot_source=source,
-        ).drop(*spec.natural.values())
+            rows, _natural_lookup(dims[spec.name], spec), keys, policy, how=how, counts=known
+        ).drop(*keys)
     return rows.select(*[spec.key for _, spec in LOOKUPS], *keep)
 
 
@@ -81,15 +82,20 @@ def join_parsed_date(
     conformed: DataFrame, dim_date: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Attach date_key by the parsed sale date; rows with a NULL sale_date drop out."""
-    return lookup_join(conformed, date_lookup(conformed, dim_date), ["sale_date"], policy)
+    return lookup_join(conformed, date_lookup(dim_date), ["sale_date"], policy)
 
 
 def unnumbered_fact(
-    conformed: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY
+    conformed: DataFrame,
+    dims: Mapping[str, DataFrame],
+    policy: JoinPolicy = DEFAULT_POLICY,
+    counts: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Fact rows with all keys and measures but no sale_key."""
-    keyed = join_key_lookup(conformed, dims, policy)
-    dated = lookup_join(keyed, date_lookup(conformed, dims["dim_date"]), ["sale_date"], policy)
+    keyed = join_key_lookup(conformed, dims, policy, counts=counts)
+    dated = lookup_join(
+        keyed, date_lookup(dims["dim_date"]), ["sale_date"], policy, derived=True
+    )
     return dated.select(
         *[spec.key for _, spec in LOOKUPS],
         "date_key",
@@ -103,13 +109,14 @@ def build_fact_sales(
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
     key_type: str = "int",
+    counts: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """The sales fact with a dense sale_key 1..N in an open order.
 
     The joined rows are stored once and numbered from there.  A fact of more than 2,147,483,647
     rows needs ``key_type="bigint"``.
     """
-    fact = unnumbered_fact(conformed, dims, policy)
+    fact = unnumbered_fact(conformed, dims, policy, counts)
     return row_ids(fact, "sale_key", key_type).select(*FACT_COLUMNS)
 
 
@@ -120,7 +127,7 @@ def fact_row_losses(
     supplier, then date."""
     resolved = join_key_lookup(conformed, dims, policy, how="left", keep=("sale_date",))
     dated = lookup_join(
-        resolved, date_lookup(conformed, dims["dim_date"]), ["sale_date"], policy, how="left"
+        resolved, date_lookup(dims["dim_date"]), ["sale_date"], policy, how="left", derived=True
     )
     reason = None
     for label, spec in LOOKUPS:

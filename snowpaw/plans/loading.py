@@ -20,14 +20,6 @@ def _row_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]
 
 
-def _exists(store: TableStore, name: str) -> bool:
-    try:
-        store.read(name).schema
-        return True
-    except Exception:
-        return False
-
-
 def load_sources(
     spark: SparkSession,
     store: TableStore,
@@ -44,10 +36,10 @@ def load_sources(
     """
     counts = []
     for label, name, batch in (
-        ("a", RAW_A, read_nullable_csv(spark, paths_a, policy)),
+        ("a", RAW_A, read_nullable_csv(spark, paths_a)),
         ("b", RAW_B, read_defaulted_csv(spark, paths_b, policy)),
     ):
-        before = _row_count(store.read(name)) if append and _exists(store, name) else 0
+        before = _row_count(store.read(name)) if append and store.exists(name) else 0
         stored = store.append(name, batch) if append else store.replace(name, batch)
         counts.append((label, _row_count(stored) - before))
     return spark.createDataFrame(counts, "source string, row_count bigint")

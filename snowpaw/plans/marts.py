@@ -4,6 +4,8 @@ Each mart first aggregates the fact by surrogate key (map-side partial aggregati
 products or customers cost one partial row per task), then joins the much smaller aggregate to
 its dimensions, regroups by the reported attributes, and numbers the rows.  Money is summed
 exactly (see :mod:`snowpaw.functions.money`) and ranked on the exact sum.
+
+An aggregate by key holds each key once, so its join to that key's dimension is a plain one.
 """
 
 from __future__ import annotations
@@ -63,8 +65,8 @@ def _products(
         "product_key", "name", "brand", "rating", "reviews", "category_key"
     )
     category = dims["dim_category"].select("category_key", "category_name", "pet_category")
-    joined = lookup_join(per_product, product, ["product_key"], policy)
-    return lookup_join(joined, category, ["category_key"], policy)
+    joined = per_product.join(product, "product_key")
+    return lookup_join(joined, category, ["category_key"], policy, derived=True)
 
 
 def report_sales_by_product(
@@ -128,8 +130,9 @@ def report_sales_by_customer(
         "customer_key", "first_name", "last_name", "email", "country", "pet_key"
     )
     pet = dims["dim_pet"].select("pet_key", "pet_type")
-    joined = lookup_join(lookup_join(per_customer, customer, ["customer_key"], policy), pet,
-                         ["pet_key"], policy)
+    joined = lookup_join(
+        per_customer.join(customer, "customer_key"), pet, ["pet_key"], policy, derived=True
+    )
     groups = ["first_name", "last_name", "email", "country", "pet_type"]
     agg = _regroup(joined, groups)
     ranked = dense_number(
@@ -159,8 +162,7 @@ def report_sales_by_time(
     """
     per_day = _by_key(fact, "date_key")
     calendar = dims["dim_date"].select("date_key", "year", "month", "quarter")
-    monthly = _regroup(lookup_join(per_day, calendar, ["date_key"], policy),
-                       ["year", "month", "quarter"])
+    monthly = _regroup(per_day.join(calendar, "date_key"), ["year", "month", "quarter"])
     ytd = Window.partitionBy("year").orderBy("month").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -183,7 +185,7 @@ def report_sales_by_store(
     per_store = _by_key(fact, "store_key")
     store = dims["dim_store"].select("store_key", "name", "city", "state", "country")
     groups = ["name", "city", "state", "country"]
-    agg = _regroup(lookup_join(per_store, store, ["store_key"], policy), groups)
+    agg = _regroup(per_store.join(store, "store_key"), groups)
     ranked = dense_number(
         agg, [desc("revenue")] + [asc(c) for c in groups], "revenue_rank"
     )
@@ -210,9 +212,9 @@ def report_sales_by_supplier(
     supplier = dims["dim_supplier"].select("supplier_key", "name", "country")
     product = dims["dim_product"].select("product_key", "price", "category_key")
     category = dims["dim_category"].select("category_key", "category_name")
-    joined = lookup_join(per_pair, supplier, ["supplier_key"], policy)
-    joined = lookup_join(joined, product, ["product_key"], policy)
-    joined = lookup_join(joined, category, ["category_key"], policy)
+    joined = lookup_join(per_pair, supplier, ["supplier_key"], policy, derived=True)
+    joined = lookup_join(joined, product, ["product_key"], policy, derived=True)
+    joined = lookup_join(joined, category, ["category_key"], policy, derived=True)
     priced_rows = F.when(F.col("price").isNotNull(), F.col("rows"))
     agg = joined.groupBy("name", "country", "category_name").agg(
         F.sum("revenue").alias("revenue"),
@@ -236,6 +238,16 @@ def report_sales_by_supplier(
     )
 
 
+# The dimensions that each mart reads besides the fact.
+MART_DIMENSIONS = {
+    "report_product_quality": ("dim_product", "dim_category"),
+    "report_sales_by_customer": ("dim_customer", "dim_pet"),
+    "report_sales_by_product": ("dim_product", "dim_category"),
+    "report_sales_by_store": ("dim_store",),
+    "report_sales_by_supplier": ("dim_supplier", "dim_product", "dim_category"),
+    "report_sales_by_time": ("dim_date",),
+}
+
 BUILDERS = {
     "report_product_quality": report_product_quality,
     "report_sales_by_customer": report_sales_by_customer,

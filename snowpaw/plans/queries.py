@@ -1,9 +1,9 @@
 """Named queries over a folder of source tables, each a function of (spark, source_dir).
 
 ``source_dir`` holds ``sales_feed_a.parquet``, ``sales_feed_b.parquet`` and
-``csv_drops.parquet``.  Queries that read warehouse tables build the whole warehouse once per
-Spark application and input (the fifteen tables are written under the shared checkpoint folder)
-and answer from the stored tables, as a reporting team would.  Jobs that *are* builds
+``csv_drops.parquet``.  Queries that read warehouse tables build those tables, and what they
+need, once per Spark application and input (under the shared checkpoint folder) and answer from the
+stored tables, as a reporting team would.  Jobs that *are* builds
 (``build_snowflake``, ``refresh_warehouse``, ...) always rebuild.
 """
 
@@ -12,10 +12,11 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snowpaw.operators import conform
 from snowpaw.operators.numbering import row_ids as number_rows
-from snowpaw.plans import analysis, facts, integrity, sales_rows
+from snowpaw.plans import analysis, behaviour, facts, integrity, sales_rows
 from snowpaw.plans import warehouse as W
 from snowpaw.plans.marts import MART_NAMES, MART_REVENUE
 from snowpaw.plans.profile import source_profile
@@ -24,35 +25,40 @@ from snowpaw.sources.feeds import FEED_A, FEED_B, read_feeds, table_path
 from snowpaw.sources.tables import TableStore
 
 _LOCK = threading.Lock()
-_BUILT: dict[tuple, TableStore] = {}
+_BUILT: dict[tuple, tuple[TableStore, set[str]]] = {}
 
 
 def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
     """Identify the input files by path, length and modification time (metadata only)."""
-    paths = [table_path(source_dir, FEED_A), table_path(source_dir, FEED_B)]
-    listing = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select("path", "length", "modificationTime")
-        .orderBy("path")
-        .collect()
+    files = spark.read.format("binaryFile").load(
+        [table_path(source_dir, FEED_A), table_path(source_dir, FEED_B)]
     )
-    return tuple((r.path, r.length, r.modificationTime) for r in listing)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return source_dir, *files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(mark)).first()
 
 
-def warehouse(spark: SparkSession, source_dir: str) -> TableStore:
-    """The fifteen warehouse tables built from the feeds in ``source_dir`` (built once)."""
+def warehouse(spark: SparkSession, source_dir: str, *names: str) -> TableStore:
+    """A store that holds the named warehouse tables (all fifteen if none is named).
+
+    Tables are built from the feeds in ``source_dir`` when first asked for, with those that they
+    need.
+    """
     key = (spark.sparkContext.applicationId, _fingerprint(spark, source_dir))
+    names = names or W.WAREHOUSE_NAMES
     with _LOCK:
-        store = _BUILT.get(key)
-        if store is None:
-            store = TableStore(spark, scratch_path(spark, "warehouse"))
-            feed_a, feed_b = read_feeds(spark, source_dir)
-            W.refresh_warehouse(store, feed_a, feed_b)
-            _BUILT[key] = store
+        if key not in _BUILT:
+            _BUILT[key] = TableStore(spark, scratch_path(spark, "warehouse")), set()
+        store, stored = _BUILT[key]
+        W.build_tables(store, conformed_rows(spark, source_dir), names, stored=stored)
+        stored.update(n for layer in W.layers(names, stored) for n in layer)
     return store
 
 
+def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One warehouse table built from the feeds in ``source_dir``."""
+    return warehouse(spark, source_dir, name).read(name)
+
+
 def conformed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     feed_a, feed_b = read_feeds(spark, source_dir)
     return conform.union_sources(feed_a, feed_b)
@@ -60,7 +66,7 @@ def conformed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _table(name: str):
     def query(spark: SparkSession, source_dir: str) -> DataFrame:
-        return warehouse(spark, source_dir).read(name)
+        return table(spark, source_dir, name)
 
     query.__name__ = name
     query.__doc__ = f"The stored {name} table of the warehouse built from the feeds."
@@ -89,84 +95,84 @@ report_product_quality = _table("report_product_quality")
 
 def top_products(spark, source_dir):
     """The ten products with the most revenue, in rank order."""
-    return analysis.top_products(warehouse(spark, source_dir).read("report_sales_by_product"))
+    return analysis.top_products(table(spark, source_dir, "report_sales_by_product"))
 
 
 def revenue_by_category(spark, source_dir):
     """Revenue and units per product category, largest revenue first."""
-    return analysis.revenue_by_category(warehouse(spark, source_dir).read("report_sales_by_product"))
+    return analysis.revenue_by_category(table(spark, source_dir, "report_sales_by_product"))
 
 
 def top_customers(spark, source_dir):
     """The ten customers with the most revenue, in rank order."""
-    return analysis.top_customers(warehouse(spark, source_dir).read("report_sales_by_customer"))
+    return analysis.top_customers(table(spark, source_dir, "report_sales_by_customer"))
 
 
 def customers_by_country(spark, source_dir):
     """The fifteen customer countries with the most revenue, with customer counts."""
-    return analysis.customers_by_country(warehouse(spark, source_dir).read("report_sales_by_customer"))
+    return analysis.customers_by_country(table(spark, source_dir, "report_sales_by_customer"))
 
 
 def monthly_trend(spark, source_dir):
     """The monthly time mart in calendar order."""
-    return analysis.monthly_trend(warehouse(spark, source_dir).read("report_sales_by_time"))
+    return analysis.monthly_trend(table(spark, source_dir, "report_sales_by_time"))
 
 
 def annual_revenue(spark, source_dir):
     """Revenue and sale count per year, oldest first."""
-    return analysis.annual_revenue(warehouse(spark, source_dir).read("report_sales_by_time"))
+    return analysis.annual_revenue(table(spark, source_dir, "report_sales_by_time"))
 
 
 def top_stores(spark, source_dir):
     """The five stores with the most revenue, in rank order."""
-    return analysis.top_stores(warehouse(spark, source_dir).read("report_sales_by_store"))
+    return analysis.top_stores(table(spark, source_dir, "report_sales_by_store"))
 
 
 def stores_by_country(spark, source_dir):
     """Store revenue and store count per country, largest revenue first."""
-    return analysis.stores_by_country(warehouse(spark, source_dir).read("report_sales_by_store"))
+    return analysis.stores_by_country(table(spark, source_dir, "report_sales_by_store"))
 
 
 def top_suppliers(spark, source_dir):
     """The five supplier-category rows with the most revenue, in rank order."""
-    return analysis.top_suppliers(warehouse(spark, source_dir).read("report_sales_by_supplier"))
+    return analysis.top_suppliers(table(spark, source_dir, "report_sales_by_supplier"))
 
 
 def suppliers_by_country(spark, source_dir):
     """Supplier-category rows and revenue per supplier country, largest revenue first."""
-    return analysis.suppliers_by_country(warehouse(spark, source_dir).read("report_sales_by_supplier"))
+    return analysis.suppliers_by_country(table(spark, source_dir, "report_sales_by_supplier"))
 
 
 def best_rated_products(spark, source_dir):
     """The ten highest-rated products with units and revenue."""
-    return analysis.best_rated_products(warehouse(spark, source_dir).read("report_product_quality"))
+    return analysis.best_rated_products(table(spark, source_dir, "report_product_quality"))
 
 
 def worst_rated_products(spark, source_dir):
     """The ten lowest-rated products with units sold."""
-    return analysis.worst_rated_products(warehouse(spark, source_dir).read("report_product_quality"))
+    return analysis.worst_rated_products(table(spark, source_dir, "report_product_quality"))
 
 
 def sales_by_rating_band(spark, source_dir):
     """Product count, revenue and mean units per rating band."""
-    return analysis.sales_by_rating_band(warehouse(spark, source_dir).read("report_product_quality"))
+    return analysis.sales_by_rating_band(table(spark, source_dir, "report_product_quality"))
 
 
 def customer_pet_preview(spark, source_dir):
     """Ten sample customers with their pet's type and breed."""
-    store = warehouse(spark, source_dir)
+    store = warehouse(spark, source_dir, "dim_customer", "dim_pet")
     return analysis.customer_pet_preview(store.read("dim_customer"), store.read("dim_pet"))
 
 
 def product_category_preview(spark, source_dir):
     """Ten sample products with their category pair."""
-    store = warehouse(spark, source_dir)
+    store = warehouse(spark, source_dir, "dim_product", "dim_category")
     return analysis.product_category_preview(store.read("dim_product"), store.read("dim_category"))
 
 
 def fact_row_count(spark, source_dir):
     """Labelled row count of the sales fact."""
-    return analysis.labelled_count(warehouse(spark, source_dir).read("fact_sales"), "fact_sales")
+    return analysis.labelled_count(table(spark, source_dir, "fact_sales"), "fact_sales")
 
 
 def source_row_count(spark, source_dir):
@@ -182,27 +188,34 @@ def warehouse_table_sizes(spark, source_dir):
 
 def full_names(spark, source_dir):
     """Display name of every customer of the customer dimension."""
-    return sales_rows.full_names(warehouse(spark, source_dir).read("dim_customer"))
+    return sales_rows.full_names(table(spark, source_dir, "dim_customer"))
 
 
 def band_values(spark, source_dir):
     """Rating band of every product of the product dimension."""
-    return analysis.band_values(warehouse(spark, source_dir).read("dim_product"))
+    return analysis.band_values(table(spark, source_dir, "dim_product"))
 
 
 # --- checks ------------------------------------------------------------------------------
 
 
+def _lookup_tables(spark, source_dir) -> dict[str, DataFrame]:
+    """The dimensions that sale rows are looked up in."""
+    names = W.inputs_of("fact_sales")
+    store = warehouse(spark, source_dir, *names)
+    return {name: store.read(name) for name in names}
+
+
 def fact_row_losses(spark, source_dir):
     """Raw sale rows the fact drops, counted by the first lookup they fail."""
-    store = warehouse(spark, source_dir)
-    dims = W.snowflake_tables(store)
+    dims = _lookup_tables(spark, source_dir)
     return facts.fact_row_losses(conformed_rows(spark, source_dir), dims)
 
 
 def dimension_integrity(spark, source_dir):
     """Dense-key and orphan-reference checks for every keyed dimension."""
-    return integrity.dimension_integrity(W.snowflake_tables(warehouse(spark, source_dir)))
+    store = warehouse(spark, source_dir, *W.SNOWFLAKE_NAMES)
+    return integrity.dimension_integrity(W.snowflake_tables(store))
 
 
 def mart_reconciliation(spark, source_dir):
@@ -224,7 +237,7 @@ def build_snowflake(spark, source_dir):
 
 def build_report_marts(spark, source_dir):
     """Rebuild the six marts into a new location from the stored snowflake built from the feeds."""
-    built = warehouse(spark, source_dir)
+    built = warehouse(spark, source_dir, *W.SNOWFLAKE_NAMES)
     return W.build_report_marts(TableStore(spark, scratch_path(spark, "marts")), snowflake=built)
 
 
@@ -251,13 +264,54 @@ def raw_append(spark, source_dir):
 def table_replace(spark, source_dir):
     """Store the store dimension under a name, then the store mart under the same name; the
     name then holds exactly the mart."""
-    built = warehouse(spark, source_dir)
+    built = warehouse(spark, source_dir, "dim_store", "report_sales_by_store")
     label = scratch_path(spark, "replace")
     store = TableStore(spark, label, database="replace_" + label.rsplit("-", 1)[-1])
     store.replace("report_sales_by_store", built.read("dim_store"))
     return store.replace("report_sales_by_store", built.read("report_sales_by_store"))
 
 
+def catalog_tables(spark, source_dir, database="dwh"):
+    """Register the raw feeds in the catalog's default database and the warehouse in ``dwh``, then
+    list one database's tables with their row counts."""
+    built = warehouse(spark, source_dir)
+    root = scratch_path(spark, "catalog")
+    raw = TableStore(spark, root, database="default")
+    for name in (FEED_A, FEED_B):
+        raw.register(name, table_path(source_dir, name))
+    stored = TableStore(spark, root, database="dwh")
+    for name in W.WAREHOUSE_NAMES:
+        stored.register(name, built.path(name))
+    return TableStore(spark, root, database=database).catalog_sizes()
+
+
+# --- how customers behave ------------------------------------------------------------------
+
+
+def rating_sales_correlation(spark, source_dir):
+    """Whether better-rated products sell more, per category and overall."""
+    return behaviour.rating_sales_correlation(table(spark, source_dir, "report_product_quality"))
+
+
+def customer_cohorts(spark, source_dir):
+    """Returning customers and their spending, by month of first sale and months since."""
+    store = warehouse(spark, source_dir, "fact_sales", "dim_date")
+    return behaviour.customer_cohorts(store.read("fact_sales"), store.read("dim_date"))
+
+
+def customer_address_history(spark, source_dir):
+    """Where each customer lived and when, stored as a table."""
+    store = TableStore(spark, scratch_path(spark, "history"))
+    history = behaviour.customer_address_history(conformed_rows(spark, source_dir))
+    return store.replace("customer_address_history", history)
+
+
+def bought_together(spark, source_dir):
+    """The five products most often bought with each product."""
+    store = warehouse(spark, source_dir, "fact_sales", "dim_product")
+    return behaviour.bought_together(store.read("fact_sales"), store.read("dim_product"))
+
+
 # --- operators over conformed rows -------------------------------------------------------
 
 
@@ -345,19 +399,19 @@ def running_total(spark, source_dir):
 
 def join_subdimension(spark, source_dir):
     """Merged customers with the key of their merged pet."""
-    store = warehouse(spark, source_dir)
+    store = warehouse(spark, source_dir, "dim_pet")
     return sales_rows.join_subdimension(conformed_rows(spark, source_dir), store.read("dim_pet"))
 
 
 def join_key_lookup(spark, source_dir):
     """Sale rows with their five dimension keys resolved."""
-    dims = W.snowflake_tables(warehouse(spark, source_dir))
+    dims = _lookup_tables(spark, source_dir)
     return facts.join_key_lookup(conformed_rows(spark, source_dir), dims)
 
 
 def join_parsed_date(spark, source_dir):
     """Sale rows with the calendar key of their parsed sale date."""
-    store = warehouse(spark, source_dir)
+    store = warehouse(spark, source_dir, "dim_date")
     rows = conformed_rows(spark, source_dir)
     return facts.join_parsed_date(rows, store.read("dim_date")).select(
         "date_key", "sale_quantity", "sale_total_price"
@@ -366,13 +420,13 @@ def join_parsed_date(spark, source_dir):
 
 def join_star(spark, source_dir):
     """Fact rows widened with their store's attributes."""
-    store = warehouse(spark, source_dir)
+    store = warehouse(spark, source_dir, "fact_sales", "dim_store")
     return sales_rows.join_star(store.read("fact_sales"), store.read("dim_store"))
 
 
 def join_snowflake(spark, source_dir):
     """Fact rows widened with their product and its category."""
-    store = warehouse(spark, source_dir)
+    store = warehouse(spark, source_dir, "fact_sales", "dim_product", "dim_category")
     return sales_rows.join_snowflake(
         store.read("fact_sales"), store.read("dim_product"), store.read("dim_category")
     )

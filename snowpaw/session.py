@@ -27,6 +27,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_MADE: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint root for this run's staged data."""
-    return f"{checkpoint_root(spark)}/snowpaw-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/snowpaw-{label}-{uuid.uuid4().hex[:12]}"
+    _MADE.add(path)
+    return path
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`scratch_path` named in this run; any other path is refused."""
+    if path not in _MADE:
+        raise ValueError(f"{path} is no scratch folder of this run")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _MADE.remove(path)

@@ -11,24 +11,26 @@ what an empty field means:
   bind by header name; every empty field is '' in text and 0 in numbers; numbers keep all
   written decimals.
 
-All files are read in one pass by Spark's CSV reader as 50 positional text fields, with a
-never-occurring ``nullValue`` so that unquoted-empty (NULL) and quoted-empty ('') stay apart.
-Each file's first record is its header: it is found per file with a map-side-combined ``min``
-over the record position and removed (header-only files add nothing).  For (b) the header is
-turned into an array and each output column takes the field at its name's position, all as
-built-in expressions.  A field that does not fit its type fails the load.
+Files are read by Spark's CSV reader as 50 positional text fields, with a never-occurring
+``nullValue`` so that unquoted-empty (NULL) and quoted-empty ('') stay apart.  A batch of (a) is
+parsed once, and the reader leaves the headers out.  For (b), and in a stream, each file's first
+record is its header: it is found per file with a map-side-combined ``min`` over the record
+position, stored, and removed (header-only files add nothing).  For (b) each output column takes the
+field at its name's position in the header, all as built-in expressions.  A field that does not fit
+its type fails the load.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
 from snowpaw.schema import DEFAULTED_SCHEMA, NULLABLE_SCHEMA, RAW_NAMES
+from snowpaw.session import checkpoint_root
 
 # A nullValue that no landed file contains, so only an unquoted empty field reads as NULL.
 NEVER_NULL = "\u0000\u0001null\u0001\u0000"
@@ -63,8 +65,11 @@ def positional_records(spark: SparkSession, paths: Sequence[str] | str) -> DataF
             + [T.StructField(FILE, T.StringType()), T.StructField(_POS, T.LongType())]
         )
         return spark.createDataFrame([], empty)
-    reader = spark.read.schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS)
-    return with_positions(reader.csv(paths))
+    return with_positions(_reader(spark).csv(paths))
+
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS)
 
 
 def with_positions(records: DataFrame) -> DataFrame:
@@ -77,9 +82,15 @@ def with_positions(records: DataFrame) -> DataFrame:
     return records.select(*FIELDS, path.alias(FILE), F.monotonically_increasing_id().alias(_POS))
 
 
+def _stored(per_file: DataFrame) -> DataFrame:
+    """The small per-file table, kept so that measuring and joining it parse nothing again."""
+    checkpoint_root(per_file.sparkSession)
+    return per_file.checkpoint()
+
+
 def _without_headers(records: DataFrame, policy: JoinPolicy) -> DataFrame:
     """Data records only: each file's first record (its header) removed."""
-    firsts = records.groupBy(FILE).agg(F.min(_POS).alias(_FIRST))
+    firsts = _stored(records.groupBy(FILE).agg(F.min(_POS).alias(_FIRST)))
     return lookup_join(records, firsts, [FILE], policy).where(F.col(_POS) != F.col(_FIRST))
 
 
@@ -96,6 +107,10 @@ def _checked_cast(text: Column, dtype: T.DataType, name: str) -> Column:
 def bind_nullable(records: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
     """Records of nullable-source files as rows of the nullable schema (bound by position)."""
     data = _without_headers(records, policy)
+    return data.select(*_nullable_columns(), F.col(FILE))
+
+
+def _nullable_columns() -> list[Column]:
     cols = []
     for f, field in zip(FIELDS, NULLABLE_SCHEMA.fields):
         text = F.col(f)
@@ -104,7 +119,7 @@ def bind_nullable(records: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> Da
         else:
             # Decimal casts round half away from zero to the column's scale.
             cols.append(_checked_cast(text, field.dataType, field.name).alias(field.name))
-    return data.select(*cols, F.col(FILE))
+    return cols
 
 
 def bind_defaulted(records: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -117,14 +132,14 @@ def bind_defaulted(records: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> D
         F.min(_POS).alias(_FIRST),
         F.min_by(F.array(*FIELDS), F.col(_POS)).alias(_HEADER),
     )
-    positions = headers.select(
+    positions = _stored(headers.select(
         FILE,
         _FIRST,
         *[
             F.array_position(F.col(_HEADER), F.lit(f.name)).cast("int").alias(f"__at_{f.name}")
             for f in DEFAULTED_SCHEMA.fields
         ],
-    )
+    ))
     data = lookup_join(records, positions, [FILE], policy).where(F.col(_POS) != F.col(_FIRST))
     packed = data.select(
         F.col(FILE),
@@ -153,11 +168,12 @@ def records_per_file(records: DataFrame) -> DataFrame:
     return records.groupBy(FILE).agg((F.count(F.lit(1)) - F.lit(1)).cast("bigint").alias("row_count"))
 
 
-def read_nullable_csv(
-    spark: SparkSession, paths: Sequence[str] | str, policy: JoinPolicy = DEFAULT_POLICY
-) -> DataFrame:
+def read_nullable_csv(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
     """Nullable-source CSV files as typed rows of the nullable schema."""
-    return bind_nullable(positional_records(spark, paths), policy).drop(FILE)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if not paths:
+        return spark.createDataFrame([], NULLABLE_SCHEMA)
+    return _reader(spark).option("header", "true").csv(paths).select(*_nullable_columns())
 
 
 def read_defaulted_csv(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +53,33 @@ class TableStore:
             df.write.mode("append").parquet(self.path(name))
         return self.read(name)
 
+    def register(self, name: str, path: str) -> None:
+        """List Parquet files that lie elsewhere as a table of this store's database.
+
+        A name that is taken points to the new files from then on; the old ones stay.
+        """
+        table = self.qualified(name)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+
     def read(self, name: str) -> DataFrame:
         if self.database:
             self.spark.catalog.refreshTable(f"`{self.database}`.`{name}`")
             return self.spark.table(f"`{self.database}`.`{name}`")
         return self.spark.read.parquet(self.path(name))
 
+    def exists(self, name: str) -> bool:
+        """Whether the store holds the table; any other trouble in reading it is raised."""
+        if self.database:
+            return self.spark.catalog.tableExists(self.qualified(name))
+        try:
+            self.read(name)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+        return True
+
     def sizes(self, names: Iterable[str]) -> DataFrame:
         """One row per table, ascending by name: name and total_rows.
 
@@ -81,6 +103,7 @@ class TableStore:
             (t.namespace[0] if t.namespace else None, t.name)
             for db in self.spark.catalog.listDatabases()
             for t in self.spark.catalog.listTables(db.name)
+            if not t.isTemporary
         ]
         return self.spark.createDataFrame(rows, "database string, name string")
 
@@ -93,4 +116,6 @@ class TableStore:
         if not self.database:
             raise ValueError("catalog_sizes needs a store registered under a database")
         names = [r.name for r in filter_equals(self.listing(), "database", self.database).collect()]
+        if not names:
+            return self.spark.createDataFrame([], "name string, total_rows bigint")
         return self.sizes(names)

@@ -78,7 +78,7 @@ def _feeds(spark):
 def built(spark, request):
     policy = JoinPolicy()
     if request.param == "salted":
-        policy = JoinPolicy(broadcast_bytes=0, salt_buckets=4, hot_share=0.5)
+        policy = JoinPolicy(broadcast_bytes=0, hot_share=0.5)
     store = TableStore(spark, tempfile.mkdtemp(prefix="hand-", dir="/tmp"))
     W.refresh_warehouse(store, *_feeds(spark), policy)
     return store

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from snowpaw.operators.joins import JoinPolicy, hot_keys, lookup_join
+from snowpaw.operators.joins import JoinPolicy, hot_keys, key_counts, lookup_join
 
 
 def _sides(spark):
@@ -28,7 +28,7 @@ def _sides(spark):
 def test_salted_equals_broadcast(spark):
     large, small = _sides(spark)
     for how in ("inner", "left"):
-        salted = lookup_join(large, small, ["a", "b"], JoinPolicy(broadcast_bytes=0, salt_buckets=8), how=how)
+        salted = lookup_join(large, small, ["a", "b"], JoinPolicy(broadcast_bytes=0), how=how)
         plain = lookup_join(large, small, ["a", "b"], JoinPolicy(), how=how)
         assert salted.count() == plain.count()
         assert salted.exceptAll(plain.select(*salted.columns)).count() == 0
@@ -36,8 +36,9 @@ def test_salted_equals_broadcast(spark):
 
 def test_hot_key_found(spark):
     large, _ = _sides(spark)
-    hot = hot_keys(large, ["a", "b"], JoinPolicy())
-    assert [tuple(r) for r in hot.collect()] == [("hot", "x")]
+    hot = hot_keys(key_counts(large, ["a", "b"]), ["a", "b"])
+    # 2,000 of 5,920 rows with a key, in parts of an eighth of them.
+    assert [tuple(r) for r in hot.collect()] == [("hot", "x", 3)]
 
 
 def test_measured_broadcast_is_planned(spark):

@@ -30,7 +30,7 @@ def test_fact_plan(spark, sf001, tables):
     fact = unnumbered_fact(Q.conformed_rows(spark, sf001), tables)
     plan = plan_of(fact)
     assert not any(node in plan for node in PYTHON_NODES)
-    assert len(re.findall("BroadcastHashJoin", plan)) == 7
+    assert len(re.findall("BroadcastHashJoin", plan)) == 6
     assert "SortMergeJoin" not in plan
     formatted = fact._jdf.queryExecution().toString()
     assert "product_description" not in formatted.split("== Physical Plan ==")[1]
@@ -44,8 +44,11 @@ def test_mart_plans_have_no_python(spark, tables, name):
 
 def test_merge_reduces_with_a_hash_aggregate_first(spark, sf001):
     plan = plan_of(D.members(Q.conformed_rows(spark, sf001), D.PRODUCT))
-    # Plans print top-down: the sort-based merge sits above the hash distinct.
-    assert plan.index("SortAggregate") < plan.rindex("HashAggregate")
+    # Plans print top-down: the sort-based merge, in two steps, sits above the hash aggregate.
+    assert plan.count("SortAggregate") == 2
+    assert plan.rindex("SortAggregate") < plan.index("HashAggregate")
+    between = plan[plan.index("SortAggregate") : plan.rindex("SortAggregate")]
+    assert "hashpartitioning(name" in between
 
 
 def test_large_numbering_has_no_window_over_rows(spark):

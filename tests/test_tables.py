@@ -5,14 +5,14 @@ from __future__ import annotations
 
 
 def test_rewritten_table_is_measured_again(spark, tmp_path):
-    from snowpaw.operators.joins import measured_rows
+    from snowpaw.operators.joins import measured_size
     from snowpaw.sources.tables import TableStore
 
     store = TableStore(spark, str(tmp_path / "store"))
     store.replace("t", spark.range(5))
-    assert measured_rows(store.read("t")) == 5
+    assert measured_size(store.read("t"))[0] == 5
     store.replace("t", spark.range(7))
-    assert measured_rows(store.read("t")) == 7
+    assert measured_size(store.read("t"))[0] == 7
 
 
 def test_catalog_sizes_lists_the_database(spark, tmp_path):
