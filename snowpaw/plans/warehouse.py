@@ -170,7 +170,7 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild all fifteen tables in dependency order; return every table's size by name.
 
-    If a step fails, all tables stay as they were before.
+    If building any table fails, stored ones stay as they were before.
     """
     conformed = union_sources(feed_a, feed_b)
     _replace_together(
