@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -16,8 +17,13 @@ from snowpaw.llm.token_store import read_token_ids, stored_spans, write_token_id
 from tests.llm.conftest import ODD_TEXTS, by_id, table
 
 
+@lru_cache(1)
+def library(vocabulary):
+    return Tokenizer.from_file(vocabulary)
+
+
 def encode(vocabulary, text):
-    return Tokenizer.from_file(vocabulary).encode(text or "", add_special_tokens=False).ids
+    return library(vocabulary).encode(text or "", add_special_tokens=False).ids
 
 
 def random_texts(n):
