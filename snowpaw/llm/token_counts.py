@@ -17,10 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A chunk is a run of white space and the word after it.  No vocabulary piece reaches from a word
-# into the white space after it, so texts can be cut there.  Characters that only some libraries
-# take for white space don't end a chunk.
-CHUNK = re.compile(r"\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
+# A plain word is made of letters that every library takes for letters, after one space at most.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PLAIN = re.compile(f" ?[{LETTERS}]+")
+
+# A chunk is a plain word, or a run of white space and what stands up to the next.  No vocabulary
+# piece reaches from a word into the white space or the marks after it, apostrophes aside, so texts
+# can be cut there.  Characters that only some libraries take for white space don't end a chunk.
+CHUNK = re.compile(rf" ?[{LETTERS}]++(?=[ \t-\r!-&(-/:-@\[-`{{-~]|\Z)|\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
 CACHED_CHUNKS = 1 << 19
 
 
@@ -61,16 +65,26 @@ def _vocabulary(path: str):
     return {pair: rank for rank, pair in enumerate(pairs)}, Tokenizer.from_file(path).pre_tokenizer, special
 
 
+def byte_symbols(split) -> dict[int, str]:
+    """How a byte-level vocabulary writes the characters of plain words, for ``str.translate``."""
+    letters = [chr(c) for c in range(256) if PLAIN.fullmatch(chr(c))]
+    return str.maketrans({c: split(c)[0][0] for c in [" ", *letters]})
+
+
 class ChunkCounts(dict):
     """Token count of each chunk met so far; forgets all when it holds ``CACHED_CHUNKS``."""
 
     def __init__(self, path: str):
         self.ranks, splitter, self.special = _vocabulary(path)
         self.split = splitter.pre_tokenize_str
+        self.symbols = byte_symbols(self.split)
 
     def __missing__(self, chunk: str) -> int:
         if len(self) >= CACHED_CHUNKS:
             self.clear()
+        if PLAIN.fullmatch(chunk):
+            self[chunk] = count = merged_length(chunk.translate(self.symbols), self.ranks)
+            return count
         ordinary = self.special.split(chunk)  # a special token in the text counts as one
         count = len(ordinary) - 1
         for part in ordinary:

@@ -6,9 +6,10 @@ distinct chunk of text is encoded once for each task.
 
 from __future__ import annotations
 
+import struct
 from functools import lru_cache
 
-from snowpaw.llm.token_counts import CACHED_CHUNKS, CHUNK
+from snowpaw.llm.token_counts import CACHED_CHUNKS, CHUNK, PLAIN, byte_symbols
 
 
 @lru_cache(1)
@@ -23,18 +24,17 @@ class ChunkIds(dict):
 
     def __init__(self, path: str):
         self.tokenizer = _tokenizer(path)
-        self.split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.model = self.tokenizer.model
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.symbols = byte_symbols(self.tokenizer.pre_tokenizer.pre_tokenize_str)
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= CACHED_CHUNKS:
             self.clear()
-        if any(s in chunk for s in self.special):
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        if PLAIN.fullmatch(chunk):  # one piece, so the library need not look for pieces
+            ids = [t.id for t in self.model.tokenize(chunk.translate(self.symbols))]
         else:
-            ids = [t.id for piece, _ in self.split(chunk) for t in self.model.tokenize(piece)]
-        self[chunk] = out = b"".join([i.to_bytes(4, "little") for i in ids])
+            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        self[chunk] = out = struct.pack(f"<{len(ids)}I", *ids)
         return out
 
     def encode(self, text: str | None) -> bytes:
