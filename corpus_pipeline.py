@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snowpaw.llm.exact_dedup import drop_exact_duplicates
-from snowpaw.llm.mixing import in_mixed_order
+from snowpaw.llm.mixing import by_position, with_positions
 from snowpaw.llm.near_dedup import drop_near_duplicates
 from snowpaw.llm.packing import pack_sequences
 from snowpaw.llm.quality_rules import keep_good
@@ -32,13 +32,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that mixes their sources."""
-    return in_mixed_order(docs)
+    """All documents, each with its position in an order that mixes their sources."""
+    return with_positions(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of token ids in sequences of 2048; neighbours in the mixture are packed together."""
-    return pack_sequences(docs, vocabulary())
+    return pack_sequences(by_position(docs), vocabulary())
 
 
 STAGES = [

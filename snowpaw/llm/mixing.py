@@ -24,6 +24,7 @@ from snowpaw.session import scratch_path
 
 BLOCK_BYTES = 1 << 16
 MAX_SOURCES = 1000
+POSITION = "mix_position"
 
 
 def one_period(weights: Mapping[int, int]) -> list[tuple[int, int, int]]:
@@ -114,12 +115,28 @@ def mix_sources(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "block", "turn", "position")
 
 
+def with_positions(docs: DataFrame, weights: Mapping[str | None, float] | None = None, id_col: str = "doc_id", **options) -> DataFrame:
+    """The rows of ``docs`` with their place in the mixture as ``mix_position``, in no order of their own.
+
+    Rows that repeat an id share the smallest place among them; rows of a null id have none.
+    """
+    path = scratch_path(docs.sparkSession, "mixed-order")
+    mix_sources(docs, weights, id_col=id_col, **options).groupBy(id_col).agg(F.min("position").alias(POSITION)).write.parquet(path)
+    order = docs.sparkSession.read.parquet(path)  # files tell Spark its size, and so how to join it
+    return docs.join(order, id_col, "left").select(*[docs[c] for c in docs.columns], POSITION)
+
+
+def by_position(docs: DataFrame) -> DataFrame:
+    """Rows of :func:`with_positions` in mixed order, from the first partition to the last.
+
+    Spark deals out stored files by their size, so the order has to be made anew after reading.
+    """
+    return docs.repartitionByRange(POSITION).sortWithinPartitions(POSITION)
+
+
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` in mixed order: files written from it hold the mixture from first to last.
 
     Rows that repeat an id stand together; rows of a null id come first.
     """
-    path = scratch_path(docs.sparkSession, "mixed-order")
-    mix_sources(docs, weights, id_col=id_col, **options).groupBy(id_col).agg(F.min("position").alias("__position")).write.parquet(path)
-    order = docs.sparkSession.read.parquet(path)  # files tell Spark its size, and so how to join it
-    return docs.join(order, id_col, "left").repartitionByRange("__position").sortWithinPartitions("__position").select(*[docs[c] for c in docs.columns])
+    return by_position(with_positions(docs, weights, id_col, **options)).select(*docs.columns)
