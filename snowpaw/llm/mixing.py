@@ -1,21 +1,23 @@
 """Mixing sources to target weights, as a proportionally fair schedule.
 
-Each source is cut into blocks of equal bytes.  A source with weight w (of a total of 1) has to get
-its k-th block between the turns (k - 1) / w and k / w: these are the block's release time and
-deadline.  At each turn, the released block with the earliest deadline goes next.  As the weights
-add up to 1, every deadline is met, so at any time each source is less than one block away from
-its target.
-
-The schedule repeats after as many turns as the integer weights add up to.  One period is worked
-out on the driver; every block finds its turn in it by its number.  When a source ends, the others
-go on in proportion to their weights, with a period of their own.
+Each source is cut into blocks of equal bytes.  If all sources flowed at once, each in proportion
+to its weight until it ends, block k of a source would flow during a certain time: this gives the
+block's release time and deadline.  At each turn, the released block with the earliest deadline
+goes next.  As the flows add up to one block a turn, every deadline is met, so at any time each
+source is less than one block away from its target.  When a source ends, the others go on in
+proportion to their weights.
+
+Times are kept as blocks per weight, in which they are the same whichever other sources have ended.
+The driver takes one short step for each block, not for each row, and stores the turns as it goes.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,52 +25,41 @@ from snowpaw.llm.running import running_total
 from snowpaw.session import scratch_path
 
 BLOCK_BYTES = 1 << 16
+CHUNK = 1 << 20  # turns that the driver holds at a time
 MAX_SOURCES = 1000
 POSITION = "mix_position"
-
-
-def one_period(weights: Mapping[int, int]) -> list[tuple[int, int, int]]:
-    """(source, k, turn) of one period, in which each source has as many blocks as its weight."""
-    total = sum(weights.values())
-    released: dict[int, list] = {}
-    for source, w in weights.items():
-        for k in range(w):
-            released.setdefault(k * total // w, []).append((-(-(k + 1) * total // w), source, k))
-    waiting: list[tuple[int, int, int]] = []
-    out = []
-    for turn in range(total):
-        for block in released.get(turn, ()):
-            heapq.heappush(waiting, block)
-        _, source, k = heapq.heappop(waiting)
-        out.append((source, k, turn))
-    return out
-
-
-def integer_weights(weights: Mapping[int, float], total: int) -> dict[int, int]:
-    """Whole weights, at least 1, that add up to about ``total``."""
-    scale = total / sum(weights.values())
-    return {source: max(1, round(w * scale)) for source, w in weights.items()}
-
-
-def phases(blocks: Mapping[int, int], weights: Mapping[int, int]) -> tuple[list[tuple], list[tuple]]:
-    """The schedule of all blocks, as two small tables.
-
-    (phase, source, first block, block after the last, weight, turns of a period, first turn) and
-    (phase, source, k, turn in the period).  A phase ends with the period in which a source ends.
-    """
-    done = dict.fromkeys(blocks, 0)
-    spans, turns, began, phase = [], [], 0, 0
-    while active := {s: weights[s] for s in blocks if done[s] < blocks[s]}:
-        length = sum(active.values())
-        periods = min(-(-(blocks[s] - done[s]) // w) for s, w in active.items())
-        for s, w in active.items():
-            until = min(blocks[s], done[s] + periods * w)
-            spans.append((phase, s, done[s], until, w, length, began))
-            done[s] = until
-        turns += [(phase, *t) for t in one_period(active)]
-        began += periods * length
-        phase += 1
-    return spans, turns
+TURNS = "begin long, block long, turn long"  # a source is known by where its bytes begin
+
+
+def schedule(blocks: Sequence[int], weights: Sequence[float], chunk: int = CHUNK) -> Iterator[tuple[list[int], list[int]]]:
+    """Which source goes at each turn and with which of its blocks, in lists of ``chunk`` turns."""
+    counts, shares = np.asarray(blocks, np.int64), np.asarray(weights, float)
+    ends = counts / shares
+    order = np.argsort(ends, kind="stable")
+    # Blocks that have flowed when each source ends: those of ended sources, and the others' parts.
+    lasting = np.append(np.cumsum(shares[order][::-1])[::-1][1:], 0.0)
+    times = np.append(0.0, ends[order])
+    flowed = np.append(0.0, np.cumsum(counts[order]) + ends[order] * lasting)
+
+    counts, shares = counts.tolist(), shares.tolist()
+    ready = [(1 / w, s, 0) for s, w in enumerate(shares)]  # by deadline
+    heapq.heapify(ready)
+    later: list[tuple[float, int, int]] = []  # by release time
+    total = sum(counts)
+    for first in range(0, total, chunk):
+        turns = np.arange(first + 1, min(first + chunk, total) + 1)
+        sources, numbers = [], []
+        # The margin keeps rounding from releasing a block one turn early.
+        for now in (np.interp(turns, flowed, times) * (1 - 1e-12)).tolist():
+            while later and (later[0][0] < now or not ready):
+                _, s, k = heapq.heappop(later)
+                heapq.heappush(ready, ((k + 1) / shares[s], s, k))
+            _, s, k = heapq.heappop(ready)
+            sources.append(s)
+            numbers.append(k)
+            if k + 1 < counts[s]:
+                heapq.heappush(later, ((k + 1) / shares[s], s, k + 1))
+        yield sources, numbers
 
 
 def mix_sources(
@@ -88,28 +79,30 @@ def mix_sources(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(id_col, F.lit(seed)).alias("mixed"),
         (F.coalesce(F.octet_length(text_col), F.lit(0)) + 1).cast("long").alias("size"))
     rows = running_total(rows, ["source", "mixed", "id"], before=F.col("size"))
-    sources = rows.groupBy("source").agg(F.min("before").alias("begin"), F.max("before").alias("end"), F.sum("size").alias("size"))
-    sources = sources.orderBy("begin").limit(MAX_SOURCES + 1).collect()
+    path = scratch_path(spark, "mixed-sources")
+    rows.groupBy("source").agg(F.min("before").alias("begin"), F.max("before").alias("end"), F.sum("size").alias("size")).write.parquet(path)
+    stored = spark.read.parquet(path)  # files tell Spark its size, and so how to join it
+    sources = stored.orderBy("begin").limit(MAX_SOURCES + 1).toArrow()
     if len(sources) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
-    if weights is None:
-        share = {i: s.size ** 0.5 for i, s in enumerate(sources)}
-    else:
-        share = {i: weights[s.source] for i, s in enumerate(sources)}
-    blocks = {i: (s.end - s.begin) // block_bytes + 1 for i, s in enumerate(sources)}
-    spans, turns = phases(blocks, integer_weights(share, max(1000, 10 * len(share))) if share else {})
-
-    # These tables are bounded by the number of sources and the length of a period.
-    names = spark.createDataFrame([(i, s.source, s.begin) for i, s in enumerate(sources)], "s int, name string, begin long")
-    spans = spark.createDataFrame(spans, "phase int, s int, first long, until long, weight long, length long, began long")
-    turns = spark.createDataFrame(turns, "phase int, s int, k long, at long")
+    begins, ends, sizes = (sources[c].to_numpy() for c in ("begin", "end", "size"))
+    shares = np.sqrt(sizes) if weights is None else np.array([weights[s] for s in sources["source"].to_pylist()], float)
+    if not (shares > 0).all():
+        raise ValueError("each source needs a weight above 0")
+
+    path = scratch_path(spark, "mixed-turns")
+    spark.createDataFrame([], TURNS).write.parquet(path)
+    first = 0
+    for owners, numbers in schedule((ends - begins) // block_bytes + 1, shares):
+        turns = pa.table({"begin": begins[owners], "block": pa.array(numbers, pa.int64()), "turn": np.arange(first, first + len(owners))})
+        spark.createDataFrame(turns, TURNS).write.mode("append").parquet(path)
+        first += len(owners)
+    names = stored.select(F.col("source").alias("name"), "begin")
     placed = (
-        rows.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name")))
+        rows.join(names, F.col("source").eqNullSafe(F.col("name")))
         .withColumn("block", F.floor((F.col("before") - F.col("begin")) / block_bytes))
-        .join(F.broadcast(spans), "s").where("block >= first and block < until")
-        .withColumn("k", (F.col("block") - F.col("first")) % F.col("weight"))
-        .join(F.broadcast(turns), ["phase", "s", "k"])
-        .select("id", "source", "block", "mixed", (F.col("began") + F.floor((F.col("block") - F.col("first")) / F.col("weight")) * F.col("length") + F.col("at")).alias("turn"))
+        .join(spark.read.schema(TURNS).parquet(path), ["begin", "block"])
+        .select("id", "source", "block", "mixed", "turn")
     )
     return running_total(placed, ["turn", "mixed", "id"], position=F.lit(1)).select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "block", "turn", "position")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snowpaw.llm.importance import importance_sample
-from snowpaw.llm.mixing import in_mixed_order, integer_weights, mix_sources, one_period
+from snowpaw.llm.mixing import in_mixed_order, mix_sources, schedule
 from snowpaw.llm.quality_rules import RULES, judge, keep_good, order_rules
 from snowpaw.llm.running import running_total
 from snowpaw.llm.sharding import assign_shards, ring, share_out
@@ -147,15 +147,28 @@ def test_url_rules(spark, partitions):
     assert {r.verdict for r in judge_urls(pages, [], default="block").collect()} == {"block"}
 
 
-def test_periods_stay_within_a_block():
-    for weights in ({0: 1}, {0: 500, 1: 50, 2: 50, 3: 400}, {0: 3, 1: 3, 2: 1}, integer_weights({k: k**0.5 + 0.1 for k in range(30)}, 1000)):
-        total, done = sum(weights.values()), Counter()
-        for source, k, turn in one_period(weights):
-            assert k == done[source]
-            done[source] += 1
-            for s, w in weights.items():
-                assert abs(done[s] - (turn + 1) * w / total) < 1
-        assert done == weights
+@pytest.mark.parametrize("weights", [
+    [1], [500, 50, 50, 400], [3, 3, 1], [k**0.5 + 0.1 for k in range(30)], [0.0001, 0.29994, 0.69996], [1 / 3, 0.123456789, 1e-5, 2**0.5],
+])
+@pytest.mark.parametrize("lengths", ["even", "some end early"])
+def test_schedule_stays_within_a_block_of_the_weights_given(weights, lengths):
+    share = [w / sum(weights) for w in weights]
+    blocks = [max(1, round(30_000 * w)) if lengths == "even" else 1 + 700 * (k % 3) for k, w in enumerate(share)]
+    done, target, turn = [0] * len(blocks), [0.0] * len(blocks), 0
+    for sources, numbers in schedule(blocks, weights, chunk=1000):
+        for s, k in zip(sources, numbers):
+            assert k == done[s]
+            done[s] += 1
+            left = 1.0  # one block flows in each turn, and what a source no longer takes goes to the others
+            while left > 1e-9 and (active := [i for i, b in enumerate(blocks) if b - target[i] > 1e-9]):
+                rate = sum(share[i] for i in active)
+                step = min(left, *((blocks[i] - target[i]) * rate / share[i] for i in active))
+                for i in active:
+                    target[i] += step * share[i] / rate
+                left -= step
+            assert max(abs(d - t) for d, t in zip(done, target)) < 1
+            turn += 1
+    assert done == blocks and turn == sum(blocks)
 
 
 def test_mixing(spark, documents, empty):
