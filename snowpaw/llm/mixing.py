@@ -26,7 +26,6 @@ from snowpaw.session import scratch_path
 
 BLOCK_BYTES = 1 << 16
 CHUNK = 1 << 20  # turns that the driver holds at a time
-MAX_SOURCES = 1000
 POSITION = "mix_position"
 TURNS = "begin long, block long, turn long"  # a source is known by where its bytes begin
 
@@ -72,7 +71,8 @@ def mix_sources(
     as they last; every row comes once.  Without weights, a source weighs as much as the square
     root of its bytes, which lets small sources count for more.  With weights, each source must
     have one above 0; null is a source too.  Inside a source, rows come in an order given by a
-    hash of id and ``seed``.  There may be at most ``MAX_SOURCES`` sources.
+    hash of id and ``seed``.  There may be any number of sources; the driver holds a few numbers
+    for each.
     """
     spark = docs.sparkSession
     rows = docs.select(
@@ -82,9 +82,7 @@ def mix_sources(
     path = scratch_path(spark, "mixed-sources")
     rows.groupBy("source").agg(F.min("before").alias("begin"), F.max("before").alias("end"), F.sum("size").alias("size")).write.parquet(path)
     stored = spark.read.parquet(path)  # files tell Spark its size, and so how to join it
-    sources = stored.orderBy("begin").limit(MAX_SOURCES + 1).toArrow()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
+    sources = stored.select("begin", "end", "size", *["source"] * (weights is not None)).orderBy("begin").toArrow()
     begins, ends, sizes = (sources[c].to_numpy() for c in ("begin", "end", "size"))
     shares = np.sqrt(sizes) if weights is None else np.array([weights[s] for s in sources["source"].to_pylist()], float)
     if not (shares > 0).all():

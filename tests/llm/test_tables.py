@@ -185,6 +185,13 @@ def test_mixing(spark, documents, empty):
     assert mix_sources(empty).count() == 0
 
 
+def test_mixing_takes_thousands_of_sources(spark):
+    docs = table(spark, ["some text"] * 3000, sources=[f"host{k % 2500}" for k in range(3000)])
+    rows = mix_sources(docs).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(r.position for r in rows) == list(range(3000))
+    assert len({r.source for r in rows}) == len({r.turn for r in rows}) == 2500
+
+
 def test_mixed_order_keeps_rows(spark):
     docs = table(spark, ODD_TEXTS + ["b"], sources=[None, "a", "b"] * 8 + ["a", "c"], ids=[None, *range(1, len(ODD_TEXTS)), 3])
     mixed = in_mixed_order(docs)
