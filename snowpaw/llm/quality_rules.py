@@ -7,6 +7,7 @@ second, each on what earlier ones let pass.  The order changes the cost, never t
 
 from __future__ import annotations
 
+import re
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ WINDOW = 8
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _CAPITALS = bytes(range(65, 91))
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese put few spaces between words.
+_UNSPACED = re.compile("[\u0E00-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\U00020000-\U0003FFFF]")
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -59,10 +62,16 @@ def _few_letters(d: Document) -> bool:
     return 2 * ascii_other < len(d.text) - d.n_words
 
 
+def _word_length(d: Document) -> bool:
+    if d.word_chars <= 12 * d.n_words:
+        return d.word_chars < 2 * d.n_words
+    return 2 * len(_UNSPACED.findall(d.text.decode(errors="ignore"))) <= d.word_chars
+
+
 #: Word length, symbols and repeated lines follow common practice for web text.
 RULES = (
     Rule("symbols", lambda d: 10 * d.n_symbols > d.n_words),
-    Rule("word_length", lambda d: not 2 * d.n_words <= d.word_chars <= 12 * d.n_words),
+    Rule("word_length", _word_length),
     Rule("repeated_lines", _repeated_lines),
     Rule("capitals", lambda d: 10 * (len(d.text) - len(d.text.translate(None, _CAPITALS))) > 3 * d.word_chars),
     Rule("exclamations", lambda d: 3 * d.text.count(b"!") > d.n_words),

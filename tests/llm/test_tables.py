@@ -50,6 +50,17 @@ def test_quality_verdicts(spark, documents, labels):
     assert sum(junk) <= 0.05 * len(junk)
 
 
+def test_long_runs_are_fine_in_scripts_without_spaces(spark):
+    # Made-up texts: clean sentences with a space after each, and the same length of Latin letters.
+    chinese = " ".join(f"今天我们在第{k}个城市的图书馆里读了很多有意思的书。" for k in range(25))
+    japanese = " ".join(f"わたしたちは{k}番目の町の図書館でおもしろい本を読みました。" for k in range(25))
+    thai = " ".join(f"วันนี้เราอ่านหนังสือที่น่าสนใจในห้องสมุดของเมืองที่{k}" for k in range(25))
+    latin = " ".join(f"abcdefghijklmnopqrstuvwxyz{k}" for k in range(25))
+    docs = table(spark, [chinese, japanese, thai, latin, latin + " 今天我们"])
+    assert [r.failed_rule for r in sorted(judge(docs, RULES).collect(), key=lambda r: r.doc_id)] == [None, None, None, "word_length", "word_length"]
+    assert {r.doc_id for r in keep_good(docs, RULES).collect()} == {0, 1, 2}
+
+
 def test_rule_order_changes_no_verdict(documents):
     ordered = order_rules(documents)
     assert sorted(r.name for r in ordered) == sorted(r.name for r in RULES)
