@@ -10,8 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snowpaw.llm.collocations import collocations
 from snowpaw.llm.exact_dedup import exact_duplicates
 from snowpaw.llm.importance import importance_sample
+from snowpaw.llm.line_dedup import kept_line_digests
 from snowpaw.llm.mixing import mix_sources
 from snowpaw.llm.near_dedup import near_duplicates
 from snowpaw.llm.packing import pack_sequences
@@ -93,3 +95,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The order that mixes all sources by the square root of their bytes."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are most bound to each other."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, and what is left without those that ten documents or more share."""
+    return kept_line_digests(_table(spark, folder, "documents"))
