@@ -10,13 +10,18 @@ SALE_DATE_PATTERN = "M/d/yyyy"
 SALE_DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
+def sale_date_or_null(text: Column) -> Column:
+    """The day that month/day/year text names; NULL for any other text."""
+    return F.when(text.rlike(SALE_DATE_SHAPE), F.try_to_date(text, SALE_DATE_PATTERN))
+
+
 def parse_sale_date(text: Column) -> Column:
     """Parse month/day/year text to a date; NULL stays NULL and any other text fails the job.
 
     The failure does not depend on ANSI mode: a non-NULL text that is not a real calendar date
     in this shape (``''``, ``2/30/2021``, ISO text, a two-digit year) raises an error.
     """
-    parsed = F.when(text.rlike(SALE_DATE_SHAPE), F.try_to_date(text, SALE_DATE_PATTERN))
+    parsed = sale_date_or_null(text)
     return F.when(text.isNull(), F.lit(None).cast("date")).when(
         parsed.isNotNull(), parsed
     ).otherwise(

@@ -9,7 +9,7 @@ down to the Parquet scan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,11 @@ from snowpaw.schema import (
 ZERO_FILLED_INTEGERS = ("product_reviews",)
 
 
-def fill_defaults(feed_a: DataFrame) -> DataFrame:
-    """The nullable feed with its defaults applied; all 50 columns keep their types."""
+def fill_defaults(feed_a: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The nullable feed with its defaults applied; all 50 columns keep their types.
+
+    ``extra`` columns follow as they are.
+    """
     cols = []
     for name in RAW_NAMES:
         c = F.col(name)
@@ -36,7 +39,7 @@ def fill_defaults(feed_a: DataFrame) -> DataFrame:
         elif name in ZERO_FILLED_INTEGERS:
             c = F.coalesce(c, F.lit(0))
         cols.append(c.alias(name))
-    return feed_a.select(*cols)
+    return feed_a.select(*cols, *extra)
 
 
 def cast_types(feed_a: DataFrame) -> DataFrame:
@@ -48,14 +51,15 @@ def cast_types(feed_a: DataFrame) -> DataFrame:
     )
 
 
-def conform_nullable(feed_a: DataFrame) -> DataFrame:
-    """Feed a as conformed rows: defaults applied, decimals as double, 45 columns."""
-    filled = fill_defaults(feed_a)
+def conform_nullable(feed_a: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Feed a as conformed rows: defaults applied, decimals as double, 45 columns and ``extra`` ones."""
+    filled = fill_defaults(feed_a, extra)
     return filled.select(
         *[
             F.col(n).cast("double").alias(n) if n in DECIMAL_NAMES else F.col(n)
             for n in CONFORMED_NAMES
-        ]
+        ],
+        *extra,
     )
 
 

@@ -90,9 +90,11 @@ def unnumbered_fact(
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
     counts: Mapping[str, DataFrame] | None = None,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Fact rows with all keys and measures but no sale_key."""
-    keyed = join_key_lookup(conformed, dims, policy, counts=counts)
+    """Fact rows with all keys and measures but no sale_key, and with ``extra`` columns of the rows."""
+    keep = ("sale_date", "sale_quantity", "sale_total_price", *extra)
+    keyed = join_key_lookup(conformed, dims, policy, keep=keep, counts=counts)
     dated = lookup_join(
         keyed, date_lookup(dims["dim_date"]), ["sale_date"], policy, derived=True
     )
@@ -101,6 +103,7 @@ def unnumbered_fact(
         "date_key",
         F.col("sale_quantity").alias("quantity"),
         F.col("sale_total_price").alias("total_price"),
+        *extra,
     )
 
 

@@ -1,9 +1,10 @@
 """The six report marts over the stored snowflake.
 
-Each mart first aggregates the fact by surrogate key (map-side partial aggregation, so hot
-products or customers cost one partial row per task), then joins the much smaller aggregate to
-its dimensions, regroups by the reported attributes, and numbers the rows.  Money is summed
-exactly (see :mod:`snowpaw.functions.money`) and ranked on the exact sum.
+The fact is first summed up by surrogate key (map-side partial aggregation, so hot products or
+customers cost one partial row per task).  Each mart then joins these much smaller sums to its
+dimensions, regroups by the reported attributes, and numbers the rows.  Sums can also be stored and
+kept current, so that a mart needs no fact at all.  Money is summed exactly (see
+:mod:`snowpaw.functions.money`) and ranked on the exact sum.
 
 An aggregate by key holds each key once, so its join to that key's dimension is a plain one.
 """
@@ -40,7 +41,18 @@ MART_REVENUE = {
 }
 
 
-def _by_key(fact: DataFrame, *keys: str) -> DataFrame:
+# The surrogate keys that each mart's sums are kept by.
+MART_KEYS = {
+    "report_product_quality": ("product_key",),
+    "report_sales_by_customer": ("customer_key",),
+    "report_sales_by_product": ("product_key",),
+    "report_sales_by_store": ("store_key",),
+    "report_sales_by_supplier": ("supplier_key", "product_key"),
+    "report_sales_by_time": ("date_key",),
+}
+
+
+def sales_sums(fact: DataFrame, *keys: str) -> DataFrame:
     """Revenue (exact), units and row count per surrogate key."""
     return fact.groupBy(*keys).agg(
         exact_sum(F.col("total_price")).alias("revenue"),
@@ -58,24 +70,23 @@ def _regroup(df: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def _products(
-    fact: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy
+    sums: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy
 ) -> DataFrame:
-    per_product = _by_key(fact, "product_key")
     product = dims["dim_product"].select(
         "product_key", "name", "brand", "rating", "reviews", "category_key"
     )
     category = dims["dim_category"].select("category_key", "category_name", "pet_category")
-    joined = per_product.join(product, "product_key")
+    joined = sums.join(product, "product_key")
     return lookup_join(joined, category, ["category_key"], policy, derived=True)
 
 
 def report_sales_by_product(
-    fact: DataFrame,
+    sums: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     groups = ["name", "category_name", "pet_category", "brand", "rating", "reviews"]
-    agg = _regroup(_products(fact, dims, policy), groups)
+    agg = _regroup(_products(sums, dims, policy), groups)
     ranked = dense_number(
         agg,
         [desc("revenue"), asc("name"), asc("category_name"), asc("pet_category"), asc("brand"),
@@ -96,12 +107,12 @@ def report_sales_by_product(
 
 
 def report_product_quality(
-    fact: DataFrame,
+    sums: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     groups = ["name", "category_name", "brand", "rating", "reviews"]
-    agg = _regroup(_products(fact, dims, policy), groups)
+    agg = _regroup(_products(sums, dims, policy), groups)
     ranked = dense_number(
         agg,
         [desc("rating"), desc("revenue"), asc("name"), asc("category_name"), asc("brand"),
@@ -121,17 +132,16 @@ def report_product_quality(
 
 
 def report_sales_by_customer(
-    fact: DataFrame,
+    sums: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    per_customer = _by_key(fact, "customer_key")
     customer = dims["dim_customer"].select(
         "customer_key", "first_name", "last_name", "email", "country", "pet_key"
     )
     pet = dims["dim_pet"].select("pet_key", "pet_type")
     joined = lookup_join(
-        per_customer.join(customer, "customer_key"), pet, ["pet_key"], policy, derived=True
+        sums.join(customer, "customer_key"), pet, ["pet_key"], policy, derived=True
     )
     groups = ["first_name", "last_name", "email", "country", "pet_type"]
     agg = _regroup(joined, groups)
@@ -151,18 +161,17 @@ def report_sales_by_customer(
 
 
 def report_sales_by_time(
-    fact: DataFrame,
+    sums: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Monthly revenue with a year-to-date running total.
 
-    The fact reduces to one row per day before the calendar join and to one row per month
-    after it, so the running-total window sees a few rows per year.
+    The sums have one row per day before the calendar join and one per month after it, so the
+    running-total window sees a few rows per year.
     """
-    per_day = _by_key(fact, "date_key")
     calendar = dims["dim_date"].select("date_key", "year", "month", "quarter")
-    monthly = _regroup(per_day.join(calendar, "date_key"), ["year", "month", "quarter"])
+    monthly = _regroup(sums.join(calendar, "date_key"), ["year", "month", "quarter"])
     ytd = Window.partitionBy("year").orderBy("month").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -178,14 +187,13 @@ def report_sales_by_time(
 
 
 def report_sales_by_store(
-    fact: DataFrame,
+    sums: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
-    per_store = _by_key(fact, "store_key")
     store = dims["dim_store"].select("store_key", "name", "city", "state", "country")
     groups = ["name", "city", "state", "country"]
-    agg = _regroup(per_store.join(store, "store_key"), groups)
+    agg = _regroup(sums.join(store, "store_key"), groups)
     ranked = dense_number(
         agg, [desc("revenue")] + [asc(c) for c in groups], "revenue_rank"
     )
@@ -202,17 +210,16 @@ def report_sales_by_store(
 
 
 def report_sales_by_supplier(
-    fact: DataFrame,
+    sums: DataFrame,
     dims: Mapping[str, DataFrame],
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Revenue, row-weighted mean product price and distinct products per supplier name,
     supplier country and category sold."""
-    per_pair = _by_key(fact, "supplier_key", "product_key")
     supplier = dims["dim_supplier"].select("supplier_key", "name", "country")
     product = dims["dim_product"].select("product_key", "price", "category_key")
     category = dims["dim_category"].select("category_key", "category_name")
-    joined = lookup_join(per_pair, supplier, ["supplier_key"], policy, derived=True)
+    joined = lookup_join(sums, supplier, ["supplier_key"], policy, derived=True)
     joined = lookup_join(joined, product, ["product_key"], policy, derived=True)
     joined = lookup_join(joined, category, ["category_key"], policy, derived=True)
     priced_rows = F.when(F.col("price").isNotNull(), F.col("rows"))
@@ -248,7 +255,7 @@ MART_DIMENSIONS = {
     "report_sales_by_time": ("dim_date",),
 }
 
-BUILDERS = {
+FROM_SUMS = {
     "report_product_quality": report_product_quality,
     "report_sales_by_customer": report_sales_by_customer,
     "report_sales_by_product": report_sales_by_product,
@@ -256,3 +263,13 @@ BUILDERS = {
     "report_sales_by_supplier": report_sales_by_supplier,
     "report_sales_by_time": report_sales_by_time,
 }
+
+
+def _from_fact(name: str):
+    def build(fact: DataFrame, dims: Mapping[str, DataFrame], policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+        return FROM_SUMS[name](sales_sums(fact, *MART_KEYS[name]), dims, policy)
+
+    return build
+
+
+BUILDERS = {name: _from_fact(name) for name in FROM_SUMS}

@@ -11,18 +11,22 @@ from __future__ import annotations
 
 import threading
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snowpaw.operators import conform
+from snowpaw.operators.numbering import dense_number
 from snowpaw.operators.numbering import row_ids as number_rows
-from snowpaw.plans import analysis, behaviour, facts, integrity, sales_rows
+from snowpaw.plans import analysis, behaviour, facts, integrity, sales_rows, updates
 from snowpaw.plans import warehouse as W
 from snowpaw.plans.marts import MART_NAMES, MART_REVENUE
 from snowpaw.plans.profile import source_profile
+from snowpaw.schema import NULLABLE_SCHEMA
 from snowpaw.session import scratch_path
-from snowpaw.sources.feeds import FEED_A, FEED_B, read_feeds, table_path
+from snowpaw.sources.feeds import FEED_A, FEED_B, read_deliveries, read_feeds, table_path
 from snowpaw.sources.tables import TableStore
+from snowpaw.sources.versions import VersionedStore
 
 _LOCK = threading.Lock()
 _BUILT: dict[tuple, tuple[TableStore, set[str]]] = {}
@@ -49,8 +53,10 @@ def warehouse(spark: SparkSession, source_dir: str, *names: str) -> TableStore:
         if key not in _BUILT:
             _BUILT[key] = TableStore(spark, scratch_path(spark, "warehouse")), set()
         store, stored = _BUILT[key]
-        W.build_tables(store, conformed_rows(spark, source_dir), names, stored=stored)
-        stored.update(n for layer in W.layers(names, stored) for n in layer)
+        missing = [n for layer in W.layers(names, stored) for n in layer]
+        if missing:
+            W.build_tables(store, conformed_rows(spark, source_dir), names, stored=stored)
+            stored.update(missing)
     return store
 
 
@@ -248,6 +254,64 @@ def refresh_warehouse(spark, source_dir):
     return W.refresh_warehouse(store, feed_a, feed_b)
 
 
+def apply_deliveries(spark, source_dir):
+    """Load both feeds into a new warehouse, bring it up to date with all later deliveries, and list these
+    with what the fact holds of each."""
+    store = VersionedStore(spark, scratch_path(spark, "deliveries"))
+    updates.start_warehouse(store, *read_feeds(spark, source_dir), marts=False)
+    return updates.apply_deliveries(store, read_deliveries(spark, source_dir))
+
+
+def update_marts(spark, source_dir, batches=4):
+    """The supplier mart as stored before and after each batch of deliveries.
+
+    Every batch is handed over twice, as a job does that could not tell whether it had succeeded.
+    """
+    store = VersionedStore(spark, scratch_path(spark, "live-marts"))
+    with store.change() as change:
+        change.adopt(updates.RAW_A, table_path(source_dir, FEED_A), NULLABLE_SCHEMA)
+    updates.start_warehouse(store, store.read(updates.RAW_A), read_feeds(spark, source_dir)[1])
+    deliveries = read_deliveries(spark, source_dir)
+    accepted = dense_number(updates.judge_deliveries(deliveries).where("accepted"), [F.asc("delivery_id")], "nth", "long")
+    size = F.greatest(F.lit(accepted.count()), F.lit(1))
+    in_batches = accepted.select("delivery_id", F.ceil(batches * F.col("nth") / size).cast("int").alias("batch"))
+
+    def mart(batch: int) -> DataFrame:
+        rows = store.read("report_sales_by_supplier")
+        return rows.select(F.lit(batch).alias("batch"), *rows.columns)
+
+    out = mart(0)
+    for batch in range(1, batches + 1):
+        rows = deliveries.join(in_batches.where(F.col("batch") == batch).select("delivery_id"), "delivery_id")
+        updates.apply_deliveries(store, rows)
+        updates.apply_deliveries(store, rows)
+        out = out.unionByName(mart(batch))
+    return out
+
+
+def versioned_refresh(spark, source_dir):
+    """Refresh one warehouse with three inputs, the second with unchecked sale dates, and list the tables
+    that a reader finds after each."""
+    store = VersionedStore(spark, scratch_path(spark, "versions"))
+    feed_a, feed_b = read_feeds(spark, source_dir)
+    deliveries = read_deliveries(spark, source_dir)
+    accepted = updates.judge_deliveries(deliveries).where("accepted").select("delivery_id")
+    inputs = [feed_a, feed_a.unionByName(deliveries.drop("delivery_id")),
+              feed_a.unionByName(deliveries.join(accepted, "delivery_id").drop("delivery_id"))]
+    out = []
+    for refresh, feed in enumerate(inputs, 1):
+        succeeded = True
+        try:
+            W.refresh_warehouse(store, feed, feed_b)
+        except PySparkException:
+            if refresh == 1:
+                raise
+            succeeded = False
+        out.append(store.sizes(W.WAREHOUSE_NAMES).select(
+            F.lit(refresh).alias("refresh"), F.lit(succeeded).alias("succeeded"), "name", "total_rows"))
+    return out[0].unionByName(out[1]).unionByName(out[2])
+
+
 # --- stored tables ------------------------------------------------------------------------
 
 

@@ -20,6 +20,7 @@ from snowpaw.plans.facts import LOOKUPS, build_fact_sales
 from snowpaw.plans.marts import BUILDERS, MART_DIMENSIONS, MART_NAMES
 from snowpaw.session import drop_scratch, scratch_path
 from snowpaw.sources.tables import TableStore
+from snowpaw.sources.versions import VersionedStore
 
 SNOWFLAKE_NAMES = (
     "dim_category",
@@ -86,8 +87,12 @@ def build_tables(
     names: Iterable[str],
     policy: JoinPolicy = DEFAULT_POLICY,
     stored: Iterable[str] = (),
+    key_type: str = "int",
 ) -> None:
-    """Build and store the named tables and the tables that they need, but for those in ``stored``."""
+    """Build and store the named tables and the tables that they need, but for those in ``stored``.
+
+    ``key_type`` is that of the fact's sale_key: "bigint" for more than 2,147,483,647 rows.
+    """
     counts: dict[str, DataFrame] = {}
 
     def build(name: str) -> DataFrame:
@@ -95,7 +100,7 @@ def build_tables(
         if name in BUILDERS:
             return BUILDERS[name](tables["fact_sales"], tables, policy)
         if name == "fact_sales":
-            return build_fact_sales(conformed, tables, policy, counts=counts)
+            return build_fact_sales(conformed, tables, policy, key_type, counts)
         if name == "dim_date":
             return D.build_dim_date(conformed)
         spec = SPECS[name]
@@ -111,7 +116,14 @@ def build_tables(
 
 
 def _replace_together(store: TableStore, names: Iterable[str], build: Callable[[TableStore], None]) -> None:
-    """Run ``build`` so that it changes stored tables only after all of them are finished."""
+    """Run ``build`` so that it changes stored tables only after all of them are finished.
+
+    A versioned store then shows all of them at once; in another, they are copied over one by one.
+    """
+    if isinstance(store, VersionedStore):
+        with store.change() as change:
+            build(change)
+        return
     if not any(store.exists(n) for n in names):
         build(store)
         return
@@ -129,6 +141,7 @@ def build_snowflake(
     feed_a: DataFrame,
     feed_b: DataFrame,
     policy: JoinPolicy = DEFAULT_POLICY,
+    key_type: str = "int",
 ) -> DataFrame:
     """Build and store the eight dimensions, then the fact; return the nine table sizes.
 
@@ -136,7 +149,7 @@ def build_snowflake(
     """
     conformed = union_sources(feed_a, feed_b)
     _replace_together(
-        store, SNOWFLAKE_NAMES, lambda target: build_tables(target, conformed, SNOWFLAKE_NAMES, policy)
+        store, SNOWFLAKE_NAMES, lambda target: build_tables(target, conformed, SNOWFLAKE_NAMES, policy, key_type=key_type)
     )
     return store.sizes(SNOWFLAKE_NAMES)
 
@@ -167,6 +180,7 @@ def refresh_warehouse(
     feed_a: DataFrame,
     feed_b: DataFrame,
     policy: JoinPolicy = DEFAULT_POLICY,
+    key_type: str = "int",
 ) -> DataFrame:
     """Rebuild all fifteen tables in dependency order; return every table's size by name.
 
@@ -174,6 +188,6 @@ def refresh_warehouse(
     """
     conformed = union_sources(feed_a, feed_b)
     _replace_together(
-        store, WAREHOUSE_NAMES, lambda target: build_tables(target, conformed, WAREHOUSE_NAMES, policy)
+        store, WAREHOUSE_NAMES, lambda target: build_tables(target, conformed, WAREHOUSE_NAMES, policy, key_type=key_type)
     )
     return store.sizes(WAREHOUSE_NAMES)

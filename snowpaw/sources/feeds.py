@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from snowpaw.schema import DEFAULTED_SCHEMA, NULLABLE_SCHEMA
 
 FEED_A = "sales_feed_a"
 FEED_B = "sales_feed_b"
 LANDINGS = "csv_drops"
+DELIVERIES = "sales_deliveries"
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -37,3 +39,9 @@ def read_feeds(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFra
 def read_landings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The landed CSV files table: one row per delivered file with its whole content."""
     return spark.read.parquet(table_path(source_dir, LANDINGS))
+
+
+def read_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Later deliveries of the nullable source: its columns after the ``delivery_id`` a row came with."""
+    schema = T.StructType([T.StructField("delivery_id", T.LongType()), *NULLABLE_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(table_path(source_dir, DELIVERIES))
