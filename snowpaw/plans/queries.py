@@ -370,6 +370,11 @@ def customer_address_history(spark, source_dir):
     return store.replace("customer_address_history", history)
 
 
+def resolve_customers(spark, source_dir):
+    """Which customers are the same person under differing names or emails."""
+    return behaviour.resolve_customers(table(spark, source_dir, "dim_customer"))
+
+
 def bought_together(spark, source_dir):
     """The five products most often bought with each product."""
     store = warehouse(spark, source_dir, "fact_sales", "dim_product")

@@ -72,14 +72,14 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS)
 
 
-def with_positions(records: DataFrame) -> DataFrame:
+def with_positions(records: DataFrame, *extra: str) -> DataFrame:
     """Tag records of a file scan with their file and a position increasing within each file.
 
     A file scan reads each (unsplit, multi-line) file front to back inside one task, so the
     generated id grows with the record's place in its file.
     """
     path = F.col(FILE) if FILE in records.columns else F.col("_metadata.file_path")
-    return records.select(*FIELDS, path.alias(FILE), F.monotonically_increasing_id().alias(_POS))
+    return records.select(*FIELDS, *extra, path.alias(FILE), F.monotonically_increasing_id().alias(_POS))
 
 
 def _stored(per_file: DataFrame) -> DataFrame:
