@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from snowpaw.session import scratch_path
 
+STATE_MB = 200  # for all stores of an executor
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -54,8 +55,10 @@ def stream_state(arrivals: str, schema, spark, files_per_batch: int = 1000) -> D
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    # Many small stores must not each reserve space for logs.
+    # Many small stores must not each reserve space for logs, and share one bound on their memory.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", STATE_MB)
     out = scratch_path(spark, "dedup-state")
     (
         session.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)

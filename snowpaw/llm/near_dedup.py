@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snowpaw.llm.components import connected_components
 from snowpaw.llm.words import combine, mix, sliced_words
+from snowpaw.operators.components import connected_components
 from snowpaw.session import scratch_path
 
 BANDS, BAND_VALUES = 40, 5

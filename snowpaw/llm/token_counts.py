@@ -25,7 +25,9 @@ PLAIN = re.compile(f" ?[{LETTERS}]+")
 # piece reaches from a word into the white space or the marks after it, apostrophes aside, so texts
 # can be cut there.  Characters that only some libraries take for white space don't end a chunk.
 CHUNK = re.compile(rf" ?[{LETTERS}]++(?=[ \t-\r!-&(-/:-@\[-`{{-~]|\Z)|\s*\S+(?:[^\S \t-\r]\s*\S*)*|\s+")
+# Chunks that a task remembers, and their longest; longer ones hardly ever repeat.
 CACHED_CHUNKS = 1 << 19
+CACHED_LETTERS = 40
 
 
 def merged_length(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
@@ -83,14 +85,15 @@ class ChunkCounts(dict):
         if len(self) >= CACHED_CHUNKS:
             self.clear()
         if PLAIN.fullmatch(chunk):
-            self[chunk] = count = merged_length(chunk.translate(self.symbols), self.ranks)
-            return count
-        ordinary = self.special.split(chunk)  # a special token in the text counts as one
-        count = len(ordinary) - 1
-        for part in ordinary:
-            if part:
-                count += sum(merged_length(piece, self.ranks) for piece, _ in self.split(part))
-        self[chunk] = count
+            count = merged_length(chunk.translate(self.symbols), self.ranks)
+        else:
+            ordinary = self.special.split(chunk)  # a special token in the text counts as one
+            count = len(ordinary) - 1
+            for part in ordinary:
+                if part:
+                    count += sum(merged_length(piece, self.ranks) for piece, _ in self.split(part))
+        if len(chunk) <= CACHED_LETTERS:
+            self[chunk] = count
         return count
 
 

@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from snowpaw.llm.components import connected_components
+from snowpaw.operators.components import connected_components
 from snowpaw.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from snowpaw.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicates
 from tests.llm.conftest import ODD_TEXTS, by_id, table

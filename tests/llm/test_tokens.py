@@ -128,3 +128,14 @@ def test_packing(odd, empty, documents, vocabulary):
 def test_repeated_ids_pack(spark, vocabulary):
     pieces = pack_sequences(table(spark, ["same text"] * 3, ids=[5, 5, None]), vocabulary).collect()
     assert sum(p.length for p in pieces) == 3 * (len(encode(vocabulary, "same text")) + 1)
+
+
+def test_long_chunks_are_not_remembered(vocabulary):
+    """Texts without spaces give long chunks that never repeat."""
+    ids, counts = ChunkIds(vocabulary), ChunkCounts(vocabulary)
+    texts = [chr(0x4E00 + i) * 300 + "。" for i in range(50)] + ["plain words, plain words"]
+    for text in texts:
+        want = library(vocabulary).encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.encode(text), np.uint32).tolist() == want
+        assert sum(map(counts.__getitem__, CHUNK.findall(text))) == len(want)
+    assert 0 < len(ids) < 10 and 0 < len(counts) < 10
