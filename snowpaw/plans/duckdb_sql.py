@@ -9,6 +9,7 @@ design (``fact_sales``' sale_key, ``row_ids``, previews) have no statement here.
 
 from __future__ import annotations
 
+from snowpaw.plans.dimensions import KEYED_DIMENSIONS
 from snowpaw.schema import CONFORMED_NAMES, DECIMAL_NAMES, KEEP_NULL_TEXT, RAW_NAMES, TEXT_NAMES
 
 
@@ -247,6 +248,22 @@ def with_blocks(body: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
+ADDRESS_HISTORY = f"""SELECT first_name, last_name, email, country, postal_code, day AS valid_from,
+        CAST(lead(day) OVER c - INTERVAL 1 DAY AS DATE) AS valid_to
+        FROM (SELECT *, lag(country) OVER c AS old_country, lag(postal_code) OVER c AS old_code
+              FROM (SELECT first_name, last_name, email, day,
+                           coalesce(last_value(nullif(country, '') IGNORE NULLS) OVER c, '') AS country,
+                           coalesce(last_value(nullif(postal_code, '') IGNORE NULLS) OVER c, '') AS postal_code
+                    FROM (SELECT customer_first_name AS first_name, customer_last_name AS last_name,
+                                 customer_email AS email, {_PARSE} AS day, max(customer_country) AS country,
+                                 max(customer_postal_code) AS postal_code
+                          FROM conformed WHERE sale_date IS NOT NULL AND customer_first_name IS NOT NULL
+                            AND customer_last_name IS NOT NULL AND customer_email IS NOT NULL GROUP BY 1, 2, 3, 4)
+                    WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY day))
+              WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY day))
+        WHERE old_country IS NULL OR old_country != country OR old_code != postal_code
+        WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY day)"""
+
 ANALYSIS = {
     "top_products": """SELECT product_name, product_category, pet_category, total_revenue,
         total_quantity_sold FROM report_sales_by_product WHERE revenue_rank <= 10
@@ -400,21 +417,31 @@ ANALYSIS |= {
               FROM (SELECT customer_key, CAST(date_trunc('month', min(d.full_date)) AS DATE) AS cohort_month
                     FROM fact_rows f JOIN dim_date d USING (date_key) GROUP BY customer_key)) USING (customer_key)
         GROUP BY cohort_month, month, cohort_size""",
-    "customer_address_history": f"""SELECT first_name, last_name, email, country, postal_code, day AS valid_from,
-        CAST(lead(day) OVER c - INTERVAL 1 DAY AS DATE) AS valid_to
-        FROM (SELECT *, lag(country) OVER c AS old_country, lag(postal_code) OVER c AS old_code
-              FROM (SELECT first_name, last_name, email, day,
-                           coalesce(last_value(nullif(country, '') IGNORE NULLS) OVER c, '') AS country,
-                           coalesce(last_value(nullif(postal_code, '') IGNORE NULLS) OVER c, '') AS postal_code
-                    FROM (SELECT customer_first_name AS first_name, customer_last_name AS last_name,
-                                 customer_email AS email, {_PARSE} AS day, max(customer_country) AS country,
-                                 max(customer_postal_code) AS postal_code
-                          FROM conformed WHERE sale_date IS NOT NULL AND customer_first_name IS NOT NULL
-                            AND customer_last_name IS NOT NULL AND customer_email IS NOT NULL GROUP BY 1, 2, 3, 4)
-                    WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY day))
-              WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY day))
-        WHERE old_country IS NULL OR old_country != country OR old_code != postal_code
-        WINDOW c AS (PARTITION BY first_name, last_name, email ORDER BY day)""",
+    "customer_address_history": ADDRESS_HISTORY,
+    "sales_by_past_address": f"""SELECT * FROM (WITH h AS ({ADDRESS_HISTORY})
+        SELECT CAST(year({_PARSE}) AS INTEGER) AS sale_year, v.country AS country_then, n.country AS country_now,
+               CAST(count(*) AS BIGINT) AS sale_count, CAST(sum(CAST(sale_total_price AS DECIMAL(38,6))) AS DOUBLE) AS revenue
+        FROM conformed c
+        JOIN h v ON v.first_name = customer_first_name AND v.last_name = customer_last_name AND v.email = customer_email
+          AND {_PARSE} >= v.valid_from AND {_PARSE} <= coalesce(v.valid_to, DATE '9999-12-31')
+        JOIN h n ON n.first_name = v.first_name AND n.last_name = v.last_name AND n.email = v.email AND n.valid_to IS NULL
+        GROUP BY ALL)""",
+    "sales_cube": """SELECT d.year, s.country AS store_country, category_name AS product_category, pet_type,
+        CAST(count(*) AS BIGINT) AS sale_count, CAST(sum(quantity) AS BIGINT) AS units,
+        CAST(sum(CAST(total_price AS DECIMAL(38,6))) AS DOUBLE) AS revenue, CAST(count(DISTINCT customer_key) AS BIGINT) AS customer_count
+        FROM fact_rows f JOIN dim_date d USING (date_key) JOIN dim_store s USING (store_key)
+        JOIN dim_product p USING (product_key) JOIN dim_category USING (category_key)
+        JOIN dim_customer c USING (customer_key) JOIN dim_pet USING (pet_key)
+        GROUP BY CUBE (d.year, s.country, category_name, pet_type)""",
+    "active_customers": """SELECT * FROM (WITH sold AS (SELECT s.country, CAST(date_trunc('month', full_date) AS DATE) AS month, customer_key
+          FROM fact_rows JOIN dim_date USING (date_key) JOIN dim_store s USING (store_key)),
+        shown AS (SELECT DISTINCT country, month, false AS every FROM sold UNION ALL SELECT DISTINCT NULL, month, true FROM sold)
+        SELECT h.country AS store_country, h.month,
+          count(DISTINCT customer_key) FILTER (WHERE s.month = h.month) AS customers_1m,
+          count(DISTINCT customer_key) FILTER (WHERE s.month > h.month - INTERVAL 3 MONTH) AS customers_3m,
+          count(DISTINCT customer_key) FILTER (WHERE s.month > h.month - INTERVAL 12 MONTH) AS customers_12m,
+          count(DISTINCT customer_key) AS customers_ever
+        FROM shown h JOIN sold s ON (every OR s.country = h.country) AND s.month <= h.month GROUP BY 1, 2)""",
     "bought_together": """SELECT p.name AS product_name, p.brand AS product_brand, CAST(r AS INTEGER) AS partner_rank,
         partner_name, partner_brand, n AS baskets_together,
         CAST(n AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT customer_key, date_key FROM fact_rows))
@@ -466,6 +493,21 @@ def _integrity() -> str:
     )
 
 
+def attribute_conflicts() -> str:
+    """Conflicts of every merged column, one column at a time."""
+    parts = []
+    for spec in KEYED_DIMENSIONS:
+        for column in spec.attributes.values():
+            key = ", ".join(spec.natural.values())
+            text = column in TEXT_NAMES
+            value = f"nullif({column}, {chr(39) * 2 if text else 0})"
+            parts.append(
+                f"SELECT '{column}' AS column_name, count(*) AS member_count, count(*) FILTER (WHERE n > 1) AS conflict_count, "
+                f"CAST(coalesce(sum(len(list_filter(held, lambda v: v != top))), 0) AS BIGINT) AS overruled_rows FROM ("
+                f"SELECT count(DISTINCT {value}) AS n, max({value}) AS top, list({value}) AS held FROM conformed GROUP BY {key})")
+    return " UNION ALL ".join(parts)
+
+
 def statements() -> dict[str, str]:
     """Every query that has a single-node statement, by query name."""
     out: dict[str, str] = {}
@@ -479,6 +521,7 @@ def statements() -> dict[str, str]:
         "SELECT 'sales_feed_b' AS source, CAST(count(*) AS BIGINT) AS row_count FROM sales_feed_b"
     )
     out["fill_defaults"] = FILL_DEFAULTS
+    out["attribute_conflicts"] = with_blocks(attribute_conflicts())
     out["dimension_integrity"] = with_blocks(_integrity())
     out["raw_append"] = "SELECT * FROM sales_feed_a UNION ALL SELECT * FROM sales_feed_a"
     out["catalog_tables"] = with_blocks(" UNION ALL ".join(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from snowpaw.operators import conform
 from snowpaw.operators.numbering import dense_number
 from snowpaw.operators.numbering import row_ids as number_rows
-from snowpaw.plans import analysis, behaviour, facts, integrity, sales_rows, updates
+from snowpaw.plans import analysis, behaviour, conflicts, facts, integrity, sales_rows, subtotals, updates
 from snowpaw.plans import warehouse as W
 from snowpaw.plans.marts import MART_NAMES, MART_REVENUE
 from snowpaw.plans.profile import source_profile
@@ -370,6 +370,36 @@ def customer_address_history(spark, source_dir):
     return store.replace("customer_address_history", history)
 
 
+def sales_by_past_address(spark, source_dir):
+    """Revenue by where customers lived when they bought and where they live now."""
+    history = customer_address_history(spark, source_dir)
+    return behaviour.sales_by_past_address(conformed_rows(spark, source_dir), history)
+
+
+def sales_cube(spark, source_dir):
+    """Sales with all subtotals by year, store country, product category and pet type."""
+    store = warehouse(spark, source_dir, *W.SNOWFLAKE_NAMES)
+    return subtotals.sales_cube(store.read("fact_sales"), W.snowflake_tables(store))
+
+
+def active_customers(spark, source_dir):
+    """Different customers per store country over one, three and twelve months and ever, from a stored monthly
+    summary."""
+    built = warehouse(spark, source_dir, "fact_sales", "dim_date", "dim_store")
+    dims = {name: built.read(name) for name in ("dim_date", "dim_store")}
+    store = TableStore(spark, scratch_path(spark, "monthly-customers"))
+    return subtotals.active_customers(
+        store.replace("monthly_customers", subtotals.monthly_customers(built.read("fact_sales"), dims)))
+
+
+def attribute_conflicts(spark, source_dir):
+    """Columns in which sale records disagree about one member; the members and their values are stored."""
+    store = TableStore(spark, scratch_path(spark, "conflicts"))
+    values = store.replace("member_values", conflicts.all_differing_values(conformed_rows(spark, source_dir)))
+    store.replace("conflicting_members", conflicts.conflicting_members(values))
+    return conflicts.attribute_conflicts(values)
+
+
 def resolve_customers(spark, source_dir):
     """Which customers are the same person under differing names or emails."""
     return behaviour.resolve_customers(table(spark, source_dir, "dim_customer"))
