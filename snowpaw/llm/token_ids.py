@@ -11,7 +11,7 @@ from functools import lru_cache
 
 from snowpaw.llm.token_counts import CACHED_LETTERS, CHUNK, PLAIN, byte_symbols
 
-CACHED_CHUNKS = 1 << 18
+CACHED_CHUNKS = 1 << 17
 
 
 class ChunkIds(dict):

@@ -1,7 +1,7 @@
 """Words and word shingles of Arrow text columns as 64-bit hashes, computed with numpy.
 
 A word is a maximal run of bytes other than space and tab to carriage return.  Texts are taken in
-slices of a few megabytes, so memory stays flat however many rows an Arrow batch has.
+slices of half a megabyte, so memory stays flat however many rows an Arrow batch has.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _SEGMENT = 1 << 20
 
 _SPACE = np.zeros(256, bool)
