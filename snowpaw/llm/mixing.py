@@ -109,8 +109,10 @@ def mix_sources(
 def with_positions(docs: DataFrame, weights: Mapping[str | None, float] | None = None, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` with their place in the mixture as ``mix_position``, in no order of their own.
 
-    Rows that repeat an id share the smallest place among them; rows of a null id have none.
+    Rows that repeat an id share the smallest place among them; rows of a null id have none.  A column
+    that has this name already is replaced.
     """
+    docs = docs.drop(POSITION)
     path = scratch_path(docs.sparkSession, "mixed-order")
     mix_sources(docs, weights, id_col=id_col, **options).groupBy(id_col).agg(F.min("position").alias(POSITION)).write.parquet(path)
     order = docs.sparkSession.read.parquet(path)  # files tell Spark its size, and so how to join it
@@ -128,6 +130,7 @@ def by_position(docs: DataFrame) -> DataFrame:
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` in mixed order: files written from it hold the mixture from first to last.
 
-    Rows that repeat an id stand together; rows of a null id come first.
+    Rows that repeat an id stand together; rows of a null id come first.  A column named ``mix_position``
+    gets the new positions.
     """
     return by_position(with_positions(docs, weights, id_col, **options)).select(*docs.columns)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snowpaw.llm.importance import importance_sample
-from snowpaw.llm.mixing import in_mixed_order, mix_sources, schedule
+from snowpaw.llm.mixing import in_mixed_order, mix_sources, schedule, with_positions
 from snowpaw.llm.quality_rules import RULES, judge, keep_good, order_rules
 from snowpaw.llm.running import running_total
 from snowpaw.llm.sharding import assign_shards, ring, share_out
@@ -213,3 +213,10 @@ def test_mixed_order_keeps_rows(spark):
 def test_running_total(spark):
     rows = running_total(spark.range(1000).repartition(7), ["id"], before=F.col("id"), rank=F.lit(1)).collect()
     assert {(r.id, r.before, r["rank"]) for r in rows} == {(i, i * (i - 1) // 2, i) for i in range(1000)}
+
+
+def test_positions_replace_older_ones(spark):
+    docs = table(spark, ["a", "bb", "ccc"]).withColumn("mix_position", F.lit("old"))
+    again = with_positions(with_positions(docs))
+    assert again.columns == docs.columns
+    assert sorted(r.mix_position for r in again.collect()) == [0, 1, 2]
