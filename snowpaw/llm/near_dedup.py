@@ -9,7 +9,10 @@
    that it reaches the threshold falls below the chosen miss probability.  What remains is
    verified on the full sets, unless both sets are connected by then.  Only links of a spanning
    forest leave the task.
-4. Connected components of the links give each document its group.
+4. Chance matches can chain a large corpus into few huge families, where pairs of blocks would grow
+   with the square of their size.  Their sets are compared around the smallest set of a bucket
+   first, and then only inside buckets that still hold sets of several groups.
+5. Connected components of the links give each document its group.
 
 With 40 bands of 5 values, a pair of similarity 0.8 shares no band with probability 1.3e-7.
 """
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snowpaw.llm.words import combine, mix, sliced_words
@@ -31,6 +34,7 @@ from snowpaw.session import scratch_path
 BANDS, BAND_VALUES = 40, 5
 BATCH, BATCHES = 16, 8
 BLOCK_BYTES = 4 << 20
+FAMILY_BLOCKS = 16  # a larger family costs less by its buckets: a set lies in 40 of them at most
 SET_BYTES = 2048  # what a set costs a block besides its shingles
 
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**32, (2, BANDS * BAND_VALUES), dtype=np.uint32)
@@ -113,16 +117,19 @@ def least_matches(compared: int, similarity: float, miss: float) -> int:
     return compared
 
 
-def block_links(sets: list[np.ndarray], sides: np.ndarray | None, percent: int, miss: float) -> list[tuple[int, int]]:
+def block_links(
+    sets: list[np.ndarray], sides: np.ndarray | None, percent: int, miss: float, known: np.ndarray | None = None,
+) -> list[tuple[int, int]]:
     """Links of a spanning forest over sets whose similarity is at least ``percent`` in 100.
 
-    ``sides``, if given, limits the comparison to sets of different sides.
+    ``sides``, if given, limits the comparison to sets of different sides.  Sets with equal values
+    of ``known`` are connected already.
     """
     values = BATCH * BATCHES
     signs = np.array([signature(s, values) for s in sets])
     sizes = np.array([len(s) for s in sets])
     bounds = [least_matches(BATCH * (k + 1), percent / 100, miss) for k in range(BATCHES)]
-    group = np.arange(len(sets))
+    group = np.arange(len(sets)) if known is None else np.unique(known, return_inverse=True)[1]
     links = []
     for lo in range(0, len(sets), 64):
         strip = np.arange(lo, min(lo + 64, len(sets)))
@@ -159,16 +166,64 @@ def _verify(percent: int, miss: float):
         ids = table["id"].to_pylist()
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         sides = table["block"].to_numpy() if table["one"][0].as_py() != table["two"][0].as_py() else None
-        links = block_links(sets, sides, percent, miss)
+        known = table["known"].to_numpy() if "known" in table.column_names else None
+        links = block_links(sets, sides, percent, miss, known)
         return pa.table({"a": pa.array([ids[a] for a, _ in links], pa.int64()),
                          "b": pa.array([ids[b] for _, b in links], pa.int64())})
 
     return run
 
 
+def _pairs_of_blocks(sets: DataFrame) -> DataFrame:
+    """Copy each row of a block to all pairs (one, two) of ``blocks`` blocks that hold its own."""
+    return sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
+        {"one": F.least("block", "other"), "two": F.greatest("block", "other")}).drop("other", "blocks")
+
+
+def _blocks(size: str, block_bytes: int) -> Column:
+    return F.ceil(F.sum(size) / block_bytes).cast("int").alias("blocks")
+
+
+def _block() -> Column:
+    return F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block")
+
+
+def bucket_links(sets: DataFrame, banded: DataFrame, percent: int, miss: float, block_bytes: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets that share a bucket.
+
+    ``sets`` holds (id, shingles), ``banded`` (id, size in bytes, band) for each bucket of a set.
+    """
+
+    def compare(places: DataFrame) -> DataFrame:
+        return sets.join(places, "id").groupBy("unit", "one", "two").applyInArrow(_verify(percent, miss), "a long, b long")
+
+    # Each set meets the smallest one that it shares a bucket with, and others around that one.
+    # A set that many others meet is copied to each of their blocks.
+    hubs = banded.groupBy("band").agg(F.min("id").alias("hub"))
+    around = banded.join(hubs, "band").groupBy("id", "size").agg(F.min("hub").alias("unit"))
+    units = around.groupBy("unit").agg(_blocks("size", block_bytes))
+    places = around.where("id != unit").join(units, "unit").select("id", "unit", _block()).unionByName(
+        units.select(F.col("unit").alias("id"), "unit", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
+    first = compare(places.withColumns({"one": F.col("block"), "two": F.col("block")})).checkpoint()
+
+    # Buckets whose sets are all connected by now are done; of buckets with the same sets, one is enough.
+    groups = connected_components(first)
+    banded = banded.join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "size", "band", F.coalesce("root", "id").alias("known"))
+    undecided = (
+        banded.groupBy("band").agg(
+            F.min("known").alias("least"), F.max("known").alias("most"), _blocks("size", block_bytes),
+            F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("print_a"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("print_b"))
+        .where("least != most")
+        .groupBy("print_a", "print_b").agg(F.min(F.struct("band", "blocks")).alias("b")).select("b.*")
+    )
+    places = banded.join(undecided, "band").select("id", "known", F.col("band").alias("unit"), "blocks", _block())
+    return first.unionByName(compare(_pairs_of_blocks(places)))
+
+
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    size: int = 5, percent: int = 80, miss: float = 1e-6, block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80,
+    miss: float = 1e-6, block_bytes: int = BLOCK_BYTES, family_blocks: int = FAMILY_BLOCKS,
 ) -> DataFrame:
     """Per document: id, n_shingles (size of its shingle set), component_id and kept.
 
@@ -195,21 +250,25 @@ def near_duplicates(
     families = connected_components(banded.join(buckets, "band").where("id > hub").select("id", "hub"))
 
     # Blocks of bounded bytes: a family of k blocks is compared as k * (k + 1) / 2 pairs of them.
-    members = sets.join(families, F.col("id") == F.col("node")).select("id", "n_shingles", "root")
-    blocks = members.groupBy("root").agg(
-        F.ceil(F.sum(F.col("n_shingles") * 8 + SET_BYTES) / block_bytes).cast("int").alias("blocks"))
-    members = members.join(blocks, "root").select(
-        "id", "root", "blocks", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"))
+    members = sets.join(families, F.col("id") == F.col("node")).select(
+        "id", (F.col("n_shingles") * 8 + SET_BYTES).alias("size"), "root")
+    blocks = members.groupBy("root").agg(_blocks("size", block_bytes))
+    members = members.join(blocks, "root").select("id", "size", "root", "blocks", _block())
     path = scratch_path(spark, "near-members")
     members.write.parquet(path)
     members = spark.read.parquet(path)
-    links = (
-        texts.join(members, "id").select("id", "text", "root", "blocks", "block")
+    links = _pairs_of_blocks(
+        texts.join(members.where(F.col("blocks") <= family_blocks), "id").select("id", "text", "root", "blocks", "block")
         .mapInArrow(_sets(size), "id long, shingles binary, root long, blocks int, block int")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "shingles", "root", "block", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-        .groupBy("root", "one", "two").applyInArrow(_verify(percent, miss), "a long, b long")
-    )
+    ).groupBy("root", "one", "two").applyInArrow(_verify(percent, miss), "a long, b long")
+
+    huge = members.where(F.col("blocks") > family_blocks).select("id", "size")
+    if not huge.isEmpty():
+        path = scratch_path(spark, "near-sets")
+        texts.join(huge, "id").select("id", "text").mapInArrow(_sets(size), "id long, shingles binary").write.parquet(path)
+        links = links.unionByName(bucket_links(
+            spark.read.parquet(path), sets.join(huge, "id").select("id", "size", F.explode("bands").alias("band")),
+            percent, miss, block_bytes))
     groups = connected_components(links)
 
     named = sets.join(groups, F.col("id") == F.col("node"), "left").select(

@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import uuid
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from snowpaw.llm import near_dedup
 from snowpaw.operators.components import connected_components
 from snowpaw.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from snowpaw.llm.near_dedup import drop_near_duplicates, least_matches, near_duplicates
@@ -107,6 +110,35 @@ def test_near_family_over_several_blocks(spark):
     assert {i: tuple(r) for i, r in by_id(got).items()} == brute_groups(dict(enumerate(texts)), 4)
 
 
+def test_near_huge_family_by_its_buckets(spark):
+    texts = mutated(300)
+    got = near_duplicates(table(spark, texts), size=4, block_bytes=200_000, family_blocks=1)
+    assert {i: tuple(r) for i, r in by_id(got).items()} == brute_groups(dict(enumerate(texts)), 4)
+
+
+def test_near_work_follows_candidates_not_families(spark, tmp_path, monkeypatch):
+    # Made-up chain: each set shares one bucket with the next, and each second pair is equal.
+    n = 400
+    rows = [(i, (np.arange(100, dtype=np.uint64) + np.uint64(i // 2 * 1000)).tobytes()) for i in range(n)]
+    banded = spark.createDataFrame([(i, 1000, b) for i in range(n) for b in (i, i + 1)], "id long, size long, band long")
+    verify, folder = near_dedup._verify, str(tmp_path)
+
+    def counting(percent, miss):
+        compare = verify(percent, miss)
+
+        def run(sets):
+            with open(f"{folder}/{uuid.uuid4().hex}", "w") as file:
+                file.write(str(sets.num_rows**2))
+            return compare(sets)
+
+        return run
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    links = near_dedup.bucket_links(spark.createDataFrame(rows, "id long, shingles binary"), banded, 80, 1e-6, 10_000)
+    assert {tuple(sorted(r)) for r in links.collect()} == {(i, i + 1) for i in range(0, n, 2)}
+    assert n <= sum(int(f.read_text()) for f in tmp_path.iterdir()) < 10 * n
+
+
 def test_near_keeps_rows_without_id(spark):
     docs = table(spark, ["a b c d e f"] * 4, ids=[None, 3, 2, 2])
     assert sorted((r.doc_id or 0) for r in drop_near_duplicates(docs).collect()) == [0, 2, 2]
