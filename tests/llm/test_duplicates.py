@@ -53,6 +53,27 @@ def test_exact_keeps_one_of_repeated_rows(spark, empty):
     assert exact_duplicates(empty).count() == 0
 
 
+def test_exact_knows_earlier_deliveries(spark, tmp_path):
+    deliveries = [(["a b", "c", "c", None], [5, 6, 7, 8]), (["a  b", "d", "c", "d"], [1, 2, 3, 4]), (["", "e"], [9, 10])]
+    for n, (texts, ids) in enumerate(deliveries):
+        table(spark, texts, ids=ids).write.parquet(f"{tmp_path}/my docs/{n}")
+
+    def judged(n, **options):
+        docs = spark.read.parquet(f"{tmp_path}/my docs/{n}")
+        got = exact_duplicates(docs, state=f"{tmp_path}/state{len(options)}", delivery=n, **options)
+        return {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got.collect()}
+
+    # The second run makes most digests clash.
+    for options in ({}, {"digest": lambda text: F.substring(F.sha2(text, 256), 1, 0)}):
+        assert judged(0, **options) == {5: (5, 1, True), 6: (6, 2, True), 7: (6, 2, False), 8: (8, 1, True)}
+        second = {1: (5, 2, False), 2: (2, 2, True), 3: (6, 3, False), 4: (2, 2, False)}
+        assert judged(1, **options) == second
+        assert judged(1, **options) == second  # repeated after a failure, say
+        assert judged(2, **options) == {9: (8, 2, False), 10: (10, 1, True)}
+    left = drop_exact_duplicates(spark.read.parquet(f"{tmp_path}/my docs/1"), state=f"{tmp_path}/state0", delivery=3)
+    assert left.count() == 0
+
+
 def shingles(text, size):
     words = WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     if len(words) < size:
