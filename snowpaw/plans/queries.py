@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from snowpaw.operators import conform
 from snowpaw.operators.numbering import dense_number
 from snowpaw.operators.numbering import row_ids as number_rows
-from snowpaw.plans import analysis, behaviour, conflicts, facts, integrity, sales_rows, subtotals, updates
+from snowpaw.plans import analysis, behaviour, conflicts, facts, forecast, integrity, sales_rows, subtotals, updates
 from snowpaw.plans import warehouse as W
 from snowpaw.plans.marts import MART_NAMES, MART_REVENUE
 from snowpaw.plans.profile import source_profile
@@ -411,6 +411,12 @@ def bought_together(spark, source_dir):
     return behaviour.bought_together(store.read("fact_sales"), store.read("dim_product"))
 
 
+def demand_forecast(spark, source_dir):
+    """Each product's monthly units: the last six months with what was forecast for them, and the next three."""
+    store = warehouse(spark, source_dir, "fact_sales", "dim_product", "dim_date")
+    return forecast.demand_forecast(*[store.read(name) for name in ("fact_sales", "dim_product", "dim_date")])
+
+
 # --- operators over conformed rows -------------------------------------------------------
 
 
