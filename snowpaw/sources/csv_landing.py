@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
 from snowpaw.schema import DEFAULTED_SCHEMA, NULLABLE_SCHEMA, RAW_NAMES
-from snowpaw.session import checkpoint_root
+from snowpaw.session import checkpoint_root, gather_listings
 
 # A nullValue that no landed file contains, so only an unquoted empty field reads as NULL.
 NEVER_NULL = "\u0000\u0001null\u0001\u0000"
@@ -69,6 +69,7 @@ def positional_records(spark: SparkSession, paths: Sequence[str] | str) -> DataF
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:
+    gather_listings(spark)
     return spark.read.schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy
+from snowpaw.session import gather_listings
 from snowpaw.sources.csv_landing import (
     CSV_OPTIONS,
     FILE,
@@ -41,6 +42,10 @@ LEDGER = "ingest_ledger"
 # Spark's file source skips files this much older than the newest one; its default is a week.
 MAX_FILE_AGE = "100000d"
 
+# A batch costs some seconds however little it holds, so its size is a volume, not a number of files.
+BATCH_BYTES = 512 << 20
+
+
 def _source():
     return F.regexp_extract(F.col(FILE), r"/source=([ab])/", 1)
 
@@ -97,16 +102,23 @@ def start_ingest(
     target: IngestTarget,
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = BATCH_BYTES,
     available_now: bool = True,
     processing_time: str | None = None,
     policy: JoinPolicy = DEFAULT_POLICY,
 ) -> StreamingQuery:
-    """Start the ingest stream; with ``available_now`` it stops once the landed files are in."""
+    """Start the ingest stream; with ``available_now`` it stops once the landed files are in.
+
+    A batch takes files of ``max_bytes_per_trigger`` together, or ``max_files_per_trigger`` files when given.
+    """
+    gather_listings(spark)
     reader = spark.readStream.schema(POSITIONAL_SCHEMA).options(**CSV_OPTIONS).option(
         "maxFileAge", MAX_FILE_AGE
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     stream = reader.csv(landing).select("*", F.col("_metadata.file_path").alias(FILE))
     writer = (
         stream.writeStream.foreachBatch(_write_batch(target, policy))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from snowpaw.schema import RAW_NAMES
-from snowpaw.streaming.ingest import RAW_A, RAW_B, IngestTarget, ingested_files, start_ingest
+from snowpaw.streaming.ingest import LEDGER, RAW_A, RAW_B, IngestTarget, ingested_files, start_ingest
 
 HEADER = ",".join(RAW_NAMES)
 
@@ -89,3 +89,17 @@ def test_unknown_source_fails(spark):
     _land(landing, "c", 1, 5)
     with pytest.raises(StreamingQueryException, match="source=c"):
         start_ingest(spark, landing, IngestTarget(os.path.join(base, "raw")), checkpoint).awaitTermination()
+
+
+def test_batches_follow_the_volume_of_files(spark):
+    base = tempfile.mkdtemp(prefix="stream-volume-", dir="/tmp")
+    landing = os.path.join(base, "landing")
+    for i in range(1, 5):
+        _land(landing, "ab"[i % 2], i, i)
+    for name, limit, batches in (("whole", {}, 1), ("single", {"max_bytes_per_trigger": 1}, 4)):
+        target = IngestTarget(os.path.join(base, name))
+        start_ingest(spark, landing, target, os.path.join(base, f"{name}-ckpt"), **limit).awaitTermination()
+        assert len([n for n in os.listdir(target.path(LEDGER)) if n.startswith("batch=")]) == batches
+        assert [(r.file_id, r.row_count) for r in ingested_files(spark, target).collect()] == [(i, i) for i in range(1, 5)]
+        assert target.read(spark, RAW_A).count() == 6
+        assert target.read(spark, RAW_B).count() == 4
