@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from snowpaw.operators.joins import DEFAULT_POLICY, JoinPolicy, lookup_join
 from snowpaw.schema import DEFAULTED_SCHEMA, NULLABLE_SCHEMA
-from snowpaw.session import scratch_path
+from snowpaw.session import gather_listings, scratch_path
 from snowpaw.sources.csv_landing import CSV_OPTIONS, FIELDS, FILE, POSITIONAL_SCHEMA, with_positions
 
 TEXTS = "fields"
@@ -36,6 +36,7 @@ def parse_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     options = CSV_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW}
     if not paths:
         return spark.createDataFrame([], STORED)
+    gather_listings(spark)
     records = spark.read.schema(schema).options(**options).csv(list(paths)).withColumn(FILE, F.col("_metadata.file_path"))
     path = scratch_path(spark, "csv-records")
     with_positions(records, RAW).select(F.array(*FIELDS).alias(TEXTS), RAW, FILE, F.col("__record_pos").alias(RECORD)).write.parquet(path)

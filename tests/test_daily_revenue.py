@@ -82,3 +82,15 @@ def test_a_batch_that_fails_or_runs_again(spark, tmp_path, monkeypatch):
         assert store.exists(live.DAILY) != at_start
     run()
     assert figures(store) == WANT
+
+
+def test_listing_many_folders_takes_few_tasks(spark, tmp_path):
+    for i in range(70):
+        land(tmp_path / "landing", i, "a", f"{i}.csv", [("1/2/2021", "1.5")])
+    store = VersionedStore(spark, str(tmp_path / "store"))
+    query = live.start_daily_revenue(spark, str(tmp_path / "landing"), store, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert figures(store) == {"2021-01-02": (70, 105.0)}
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert 0 < max(s.numTasks for s in stages if s) < 70
