@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from snowpaw.llm.words import combine, mix, sliced_words
 from snowpaw.operators.components import connected_components
-from snowpaw.session import scratch_path
+from snowpaw.session import bound_batches, scratch_path
 
 BANDS, BAND_VALUES = 40, 5
 BATCH, BATCHES = 16, 8
@@ -234,6 +234,7 @@ def near_duplicates(
     result.  Rows of a null id link with nothing and stay.  Other columns are ignored.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     path = scratch_path(spark, "near-features")
     texts.mapInArrow(

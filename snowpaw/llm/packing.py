@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowpaw.llm.token_ids import chunk_ids
+from snowpaw.session import bound_batches
 
 CAPACITY = 2048
 WINDOW = 4096  # remainders that wait together
@@ -168,6 +169,7 @@ def pack_sequences(
     the last few of a partition, whose lengths are powers of two, which need no padding.  Null and
     empty texts hold their end id only.  Rows that repeat an id are packed like others.
     """
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     return rows.mapInArrow(

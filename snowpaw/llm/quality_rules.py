@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snowpaw.llm.words import Words, mix, sliced_words, sums
+from snowpaw.session import bound_batches
 
 SAMPLE_ROWS = 2_000
 WINDOW = 8
@@ -181,6 +182,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] | None = None, id_col: str = "d
 
 def keep_good(docs: DataFrame, rules: Sequence[Rule] | None = None, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns; nothing is shuffled."""
+    bound_batches(docs.sparkSession)
     rules = order_rules(docs, text_col=text_col) if rules is None else list(rules)
     at = docs.columns.index(text_col)
 
