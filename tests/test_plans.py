@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from snowpaw.operators.merge import merge_by_max
 from snowpaw.operators.numbering import asc, dense_number
 from snowpaw.plans import dimensions as D
 from snowpaw.plans import queries as Q
@@ -51,6 +52,17 @@ def test_merge_reduces_with_a_hash_aggregate_first(spark, sf001):
     assert "hashpartitioning(name" in between
 
 
+def test_merge_shuffles_one_record_for_equal_texts(spark):
+    rows = spark.createDataFrame(
+        [("a", "red", 1.5, 2), ("a", "red", 9.0, 1), ("a", "blue", None, 7), (None, None, -0.0, None)],
+        "name string, color string, price double, reviews int",
+    )
+    merged = merge_by_max(rows, {"name": "name"}, {"color": "color", "price": "price", "reviews": "reviews"})
+    first = plan_of(merged).split("hashpartitioning(")[-1].split(")")[0]
+    assert "color" in first and "price" not in first and "reviews" not in first
+    assert {str(tuple(r)) for r in merged.collect()} == {"('a', 'red', 9.0, 7, 3)", "(None, None, 0.0, None, 1)"}
+
+
 def test_large_numbering_has_no_window_over_rows(spark):
     df = spark.range(20000).repartition(9).selectExpr("id", "cast(id % 17 as string) as k")
     numbered = dense_number(df, [asc("k"), asc("id")], "n")
