@@ -7,12 +7,13 @@ import re
 
 import pytest
 
+from snowpaw.operators.joins import JoinPolicy
 from snowpaw.operators.merge import merge_by_max
 from snowpaw.operators.numbering import asc, dense_number
 from snowpaw.plans import dimensions as D
 from snowpaw.plans import queries as Q
 from snowpaw.plans import warehouse as W
-from snowpaw.plans.facts import unnumbered_fact
+from snowpaw.plans.facts import LOOKUPS, unnumbered_fact
 from snowpaw.plans.marts import BUILDERS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -63,6 +64,28 @@ def test_merge_shuffles_one_record_for_equal_texts(spark):
     assert {str(tuple(r)) for r in merged.collect()} == {"('a', 'red', 9.0, 7, 3)", "(None, None, 0.0, None, 1)"}
 
 
+def test_sale_rows_get_their_day_before_they_are_shuffled(spark):
+    natural = {spec.name: spec.natural for _, spec in LOOKUPS}
+    # Made up: every sale has a customer of its own, and all other texts are 'x'.
+    texts = [f"'x' AS {c}" for name, cols in natural.items() if name != "dim_customer" for c in cols.values()]
+    people = [f"concat('c', id) AS {c}" for c in natural["dim_customer"].values()]
+    sales = spark.range(3000).selectExpr(
+        *people, *texts, "if(id < 2990, '3/5/2024', NULL) AS sale_date", "1 AS sale_quantity", "2.5D AS sale_total_price"
+    )
+    dims = {"dim_date": spark.sql("SELECT date'2024-03-05' AS full_date, 20240305 AS date_key")}
+    for _, spec in LOOKUPS:
+        members, text = (3000, "concat('c', id)") if spec.name == "dim_customer" else (1, "'x'")
+        dims[spec.name] = spark.range(members).selectExpr(
+            f"int(id) AS {spec.key}", *[f"{text} AS {c}" for c in spec.natural]
+        )
+    fact = unnumbered_fact(sales, dims, JoinPolicy(broadcast_bytes=20_000))
+    plan = plan_of(fact)
+    # Plans print top-down: what is joined first stands last.
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin [sale_date")
+    assert {(r.date_key, r.store_key) for r in fact.collect()} == {(20240305, 0)}
+    assert fact.select("customer_key").distinct().count() == 2990
+
+
 def test_large_numbering_has_no_window_over_rows(spark):
     df = spark.range(20000).repartition(9).selectExpr("id", "cast(id % 17 as string) as k")
     numbered = dense_number(df, [asc("k"), asc("id")], "n")
