@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from snowpaw.operators.joins import JoinPolicy
 from snowpaw.operators.merge import merge_by_max
@@ -13,6 +14,7 @@ from snowpaw.operators.numbering import asc, dense_number
 from snowpaw.plans import dimensions as D
 from snowpaw.plans import queries as Q
 from snowpaw.plans import warehouse as W
+from snowpaw.plans import marts
 from snowpaw.plans.facts import LOOKUPS, unnumbered_fact
 from snowpaw.plans.marts import BUILDERS
 
@@ -86,6 +88,35 @@ def test_sale_rows_get_their_day_before_they_are_shuffled(spark):
     assert fact.select("customer_key").distinct().count() == 2990
 
 
+def test_supplier_sums_are_shuffled_without_texts(spark, monkeypatch):
+    dims = {
+        "dim_supplier": spark.createDataFrame(
+            [(1, "s", "x"), (2, "s", "x"), (3, "s", None), (4, "s", None)], "supplier_key int, name string, country string"
+        ),
+        "dim_product": spark.createDataFrame(
+            [(1, 2.0, 1), (2, 4.0, 2), (3, None, 3)], "product_key int, price double, category_key int"
+        ),
+        "dim_category": spark.createDataFrame(
+            [(1, "toy"), (2, "toy"), (3, None)], "category_key int, category_name string"
+        ),
+    }
+    sums = spark.createDataFrame(
+        [(1, 1, 10, 1), (2, 1, 20, 3), (2, 2, 5, 4), (3, 3, 7, 1), (4, 3, 1, 1)],
+        "supplier_key int, product_key int, revenue int, rows long",
+    ).withColumn("revenue", F.col("revenue").cast("decimal(38,6)"))
+    shuffled = []
+
+    def number(df, *args):
+        shuffled.append(plan_of(df))
+        return dense_number(df, *args)
+
+    monkeypatch.setattr(marts, "dense_number", number)
+    found = marts.report_sales_by_supplier(sums, dims).collect()
+    assert [tuple(r) for r in found] == [("s", "x", "toy", 35.0, 3.0, 2, 1), ("s", None, None, 8.0, None, 1, 2)]
+    counted = [part.split(")")[0] for part in shuffled[0].split("hashpartitioning(")[1:] if "product_key" in part.split(")")[0]]
+    assert counted and not any("name" in keys for keys in counted)
+
+
 def test_large_numbering_has_no_window_over_rows(spark):
     df = spark.range(20000).repartition(9).selectExpr("id", "cast(id % 17 as string) as k")
     numbered = dense_number(df, [asc("k"), asc("id")], "n")
